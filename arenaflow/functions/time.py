@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 # Epoch seconds beyond year 9999 cannot be represented and become NULL.
 _MAX_SECONDS = 253402300799
 
@@ -17,7 +16,7 @@ def epoch_to_ntz(seconds: Column, tz: str = "UTC") -> Column:
     ``convert_timezone`` applies the target zone's daylight-saving rules.
     """
     safe = F.when(F.abs(seconds) <= _MAX_SECONDS, seconds)
-    utc = F.timestamp_add("SECOND", safe, _EPOCH)
+    utc = F.timestamp_add("SECOND", safe, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     if tz.upper() == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

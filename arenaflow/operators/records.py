@@ -37,9 +37,17 @@ def body_shape(ok: Column, body: Column) -> Column:
 def explode_body(df: DataFrame, body_col: str, keep: list[str]) -> DataFrame:
     """One row per record of ``body_col``: ``keep`` columns, ``position`` and the record as VARIANT ``rec``."""
     parsed = df.select(*keep, J.parse(F.col(body_col)).alias("_v"))
-    return parsed.select(*keep, F.posexplode(record_elements(F.col("_v"))).alias("position", "rec")).withColumn(
-        "position", F.col("position").cast("bigint")
-    )
+    return explode_elements(parsed, record_elements(F.col("_v")), keep)
+
+
+def explode_elements(df: DataFrame, elements: Column, keep: list[str]) -> DataFrame:
+    """One row per array element: ``keep`` columns, ``position`` and ``rec``.
+
+    The outer explode plus a filter keeps Spark from inferring a filter that
+    would evaluate (and parse) the array expression a second time.
+    """
+    out = df.select(*keep, F.posexplode_outer(elements).alias("position", "rec"))
+    return out.filter(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("bigint"))
 
 
 def explode_records(responses: DataFrame) -> DataFrame:

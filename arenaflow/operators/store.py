@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions import json as J
 from arenaflow.operators.ordering import exclusive_running_sum
+from arenaflow.operators.records import explode_elements
 
 STORE_COLUMNS = ["uid", "job_id", "package", "load_date", "table_name", "package_number", "packages_total", "load_day"]
 
@@ -33,10 +34,7 @@ def package_order(store: DataFrame) -> Column:
 
 def package_records(store: DataFrame, keep: list[str]) -> DataFrame:
     """Elements of packages that are JSON arrays: ``keep`` columns, ``position`` and VARIANT ``rec``."""
-    parsed = store.select(*keep, J.as_array(J.parse(F.col("package"))).alias("_elements"))
-    return parsed.select(*keep, F.posexplode("_elements").alias("position", "rec")).withColumn(
-        "position", F.col("position").cast("bigint")
-    )
+    return explode_elements(store, J.as_array(J.parse(F.col("package"))), keep)
 
 
 def ordered_records(store: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions import json as J
 from arenaflow.operators.broadcast import bounded_broadcast
-from arenaflow.operators.records import ID_PLACEHOLDER
+from arenaflow.operators.records import ID_PLACEHOLDER, explode_elements
 from arenaflow.plans.common import job_context
 from arenaflow.plans.refresh import warehouse
 
@@ -84,7 +84,7 @@ def league_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draft_entries(matches: DataFrame, keep: list[str]) -> DataFrame:
     """Objects of the picks_bans arrays: ``hero_id`` (a JSON integer), ``is_pick`` and ``team`` (as sent)."""
-    entries = matches.select(*keep, F.explode(J.as_array(J.parse(F.col("picks_bans")))).alias("e"))
+    entries = explode_elements(matches, J.as_array(J.parse(F.col("picks_bans"))), keep).withColumnRenamed("rec", "e")
     e = F.col("e")
     hero = J.field(e, "hero_id")
     pick = J.field(e, "is_pick")

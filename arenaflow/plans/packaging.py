@@ -12,7 +12,7 @@ from arenaflow.functions.ids import uuid_from
 from arenaflow.operators import packaging as P
 from arenaflow.operators.envelopes import object_lines
 from arenaflow.operators.jobs import job_ids
-from arenaflow.operators.records import rejected_responses
+from arenaflow.operators.records import explode_elements, rejected_responses
 from arenaflow.operators.retention import expire_packages as expire
 from arenaflow.operators.store import STORE_COLUMNS, stored_package_records as store_records
 from arenaflow.plans.common import job_context
@@ -156,9 +156,9 @@ def extract_line_packages(lines: DataFrame, jobs: DataFrame) -> tuple[DataFrame,
     good = (F.col("size") >= 1) & F.col("elements").isNotNull()
     rejects = shaped.filter(~F.coalesce(good, F.lit(False))).select("seq", "line")
     usable = shaped.filter(good)
-    recs = usable.select(
-        "seq", "size", "table_name", "job_uid", F.size("elements").cast("bigint").alias("n"),
-        F.posexplode("elements").alias("position", "rec"),
+    recs = explode_elements(
+        usable.withColumn("n", F.size("elements").cast("bigint")), F.col("elements"),
+        ["seq", "size", "table_name", "job_uid", "n"],
     )
     grouped = recs.groupBy(
         "seq", "table_name", "job_uid", "size", "n", F.floor(F.col("position") / F.col("size")).cast("bigint").alias("package_number")
