@@ -49,3 +49,37 @@ def map_fields(records: DataFrame, mappings: DataFrame, keep: list[str]) -> Data
         "target_field",
         F.when(F.col("source_field") == "<id>", F.col("parent_id").cast("string")).otherwise(value).alias("value"),
     )
+
+
+def validate_field_mappings_from(mappings: DataFrame, sources: DataFrame) -> DataFrame:
+    per = mappings.groupBy("table_name_source").agg(
+        F.count(F.lit(1)).alias("n_fields"),
+        F.count_distinct("unique_field").alias("n_unique_values"),
+        F.min("unique_field").alias("_unique"),
+        F.count_distinct("table_name_dwh").alias("_n_dwh"),
+        F.min("table_name_dwh").alias("_dwh"),
+        F.sort_array(F.collect_set("transformation")).alias("transformations"),
+    )
+    uniques = mappings.select("table_name_source", F.col("unique_field").alias("target_field")).distinct()
+    mapped = mappings.select("table_name_source", "target_field").distinct().join(uniques, ["table_name_source", "target_field"]).select(
+        "table_name_source"
+    ).distinct().withColumn("key_mapped", F.lit(True))
+    known = sources.select(F.col("table_name").alias("table_name_source")).distinct().withColumn("known_source", F.lit(True))
+    out = per.join(mapped, "table_name_source", "left").join(known, "table_name_source", "left")
+    return out.select(
+        "table_name_source", "n_fields",
+        F.when(F.col("n_unique_values") == 1, F.col("_unique")).alias("unique_field"),
+        "n_unique_values",
+        F.coalesce("key_mapped", F.lit(False)).alias("key_mapped"),
+        F.coalesce("known_source", F.lit(False)).alias("known_source"),
+        F.when(F.col("_n_dwh") == 1, F.col("_dwh")).alias("table_name_dwh"),
+        "transformations",
+    )
+
+
+def failing_sources(report: DataFrame) -> list[str]:
+    """Sources whose mapping would break a load (the report has one row per source)."""
+    bad = report.filter(
+        (F.col("n_unique_values") != 1) | ~F.col("key_mapped") | ~F.col("known_source") | F.col("table_name_dwh").isNull()
+    )
+    return [r["table_name_source"] for r in bad.select("table_name_source").collect()]

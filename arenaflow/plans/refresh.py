@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.operators.keys import merge_partial_columns
+from arenaflow.operators.mapping import failing_sources, validate_field_mappings_from
 from arenaflow.operators.packaging import build_packages
 from arenaflow.operators.records import rejected_responses
 from arenaflow.operators.retention import expire_packages
@@ -70,9 +71,22 @@ def load_in_priority_order(ctx: JobContext, store: DataFrame) -> dict[str, DataF
     return written
 
 
+class MappingError(ValueError):
+    """The declarative field mapping would break a load."""
+
+
+def check_mappings(ctx: JobContext) -> None:
+    """Stop before loading when a source's mapping fails validation."""
+    report = validate_field_mappings_from(ctx.tables.field_mappings, ctx.tables.api_sources)
+    bad = failing_sources(report)
+    if bad:
+        raise MappingError(f"field mappings fail validation for sources: {sorted(bad)}")
+
+
 def refresh_into(ctx: JobContext, now: _dt.datetime = REFRESH_NOW, size: int = DEFAULT_PACKAGE_SIZE,
                  days: int = RETENTION_DAYS) -> dict[str, DataFrame]:
-    """Package, purge and load; returns the written warehouse tables."""
+    """Validate the mapping, package, purge and load; returns the written warehouse tables."""
+    check_mappings(ctx)
     return load_in_priority_order(ctx, refreshed_store(ctx, now, size, days))
 
 
