@@ -60,3 +60,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         return reader.option("basePath", path).parquet(path).select(*df.columns)
     return reader.parquet(path)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Executors then run them without having this library installed; their
+    module-level constants travel with them.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
