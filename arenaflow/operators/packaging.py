@@ -20,12 +20,16 @@ from arenaflow.functions import json as J
 from arenaflow.functions.ids import uuid_from
 from arenaflow.functions.logs import PACKAGE_MESSAGE
 from arenaflow.functions.time import ntz_text
+from arenaflow.operators.broadcast import bounded_broadcast
 from arenaflow.operators.jobs import job_ids
 from arenaflow.operators.ordering import exclusive_running_sum
 from arenaflow.operators.records import ID_FIELD, explode_body, fanout_tables, record_count
+from arenaflow.session import materialize
 from arenaflow.sources.responses import batches, job_key, latest_ok_per_url
 
 BATCH = ["job_key", "table_name"]
+# Responses per run up to which the per-response offsets join as a broadcast.
+OFFSET_BROADCAST_ROWS = 2_000_000
 
 
 def check_size(size) -> int:
@@ -41,33 +45,41 @@ def packages_needed(n: Column, size: int) -> Column:
 
 
 def counted_responses(responses: DataFrame) -> DataFrame:
-    """The responses that count, each with its record count ``n`` and first ordinal ``offset``."""
+    """The responses that count, each with its record count ``n`` and first ordinal ``offset``.
+
+    The latest-ok-per-url dedupe and the body parse for ``n`` run once and
+    are materialized: the record numbering, the batch sizes and the packages
+    all start from that one table. The running sum that gives each
+    response's first ordinal runs on a body-free table with one row per
+    response, and is joined back as a broadcast when its size allows.
+    """
     winners = latest_ok_per_url(responses)
-    counts = winners.select(*BATCH, "url", "parent_id", record_count(J.parse(F.col("body"))).alias("n"))
+    counted = materialize(winners.withColumn("n", record_count(J.parse(F.col("body")))))
+    counts = counted.select(*BATCH, "url", "parent_id", "n")
     offsets = exclusive_running_sum(counts, BATCH, ["parent_id", "url"], "n", "offset")
-    return winners.join(offsets.select(*BATCH, "url", "n", "offset"), [*BATCH, "url"])
+    offsets = bounded_broadcast(offsets.select(*BATCH, "url", "offset"), OFFSET_BROADCAST_ROWS)
+    return counted.join(offsets, [*BATCH, "url"])
 
 
-def numbered_records(responses: DataFrame) -> DataFrame:
-    """Every record of every batch with its ``ordinal`` in the batch."""
-    counted = counted_responses(responses).filter(F.col("n") > 0)
-    recs = explode_body(counted, "body", [*BATCH, "url", "parent_id", "offset"])
+def numbered_records(counted: DataFrame) -> DataFrame:
+    """Every record of every batch with its ``ordinal`` in the batch, from :func:`counted_responses`."""
+    recs = explode_body(counted.filter(F.col("n") > 0), "body", [*BATCH, "url", "parent_id", "offset"])
     return recs.withColumn("ordinal", F.col("offset") + F.col("position")).drop("offset")
 
 
-def batch_sizes(responses: DataFrame) -> DataFrame:
+def batch_sizes(responses: DataFrame, counted: DataFrame) -> DataFrame:
     """Records per batch for every batch with at least one response row (0 when none count)."""
-    counted = counted_responses(responses).groupBy(*BATCH).agg(F.sum("n").alias("data_length"))
+    per_batch = counted.groupBy(*BATCH).agg(F.sum("n").alias("data_length"))
     return (
         batches(responses)
-        .join(counted, BATCH, "left")
+        .join(per_batch, BATCH, "left")
         .select(*BATCH, "batch_end_time", F.coalesce("data_length", F.lit(0)).cast("bigint").alias("data_length"))
     )
 
 
 def count_packages(responses: DataFrame, size: int) -> DataFrame:
     size = check_size(size)
-    return batch_sizes(responses).select(
+    return batch_sizes(responses, counted_responses(responses)).select(
         F.col("job_key").alias("job_uid"),
         "table_name",
         "data_length",
@@ -78,7 +90,7 @@ def count_packages(responses: DataFrame, size: int) -> DataFrame:
 def split_packages(responses: DataFrame, size: int) -> DataFrame:
     """Each record's package number and slot for package size ``size``."""
     size = check_size(size)
-    recs = numbered_records(responses)
+    recs = numbered_records(counted_responses(responses))
     return recs.select(
         F.col("job_key").alias("job_uid"),
         "table_name",
@@ -104,7 +116,8 @@ def build_packages(responses: DataFrame, sources: DataFrame, jobs: DataFrame, si
     Records of fan-out sources carry the request id as field ``<id>``.
     """
     size = check_size(size)
-    recs = numbered_records(responses)
+    counted = counted_responses(responses)
+    recs = numbered_records(counted)
     fan = fanout_tables(sources).withColumn("_fanout", F.lit(True))
     recs = recs.join(fan, "table_name", "left")
     text = F.when(F.col("_fanout"), J.with_field(F.col("rec"), ID_FIELD, F.col("parent_id"))).otherwise(
@@ -124,7 +137,7 @@ def build_packages(responses: DataFrame, sources: DataFrame, jobs: DataFrame, si
             "package"
         ),
     )
-    sizes = batch_sizes(responses)
+    sizes = batch_sizes(responses, counted)
     out = packages.join(sizes, BATCH).join(job_ids(jobs), "job_key", "left")
     return out.select(
         F.col("job_key").alias("job_uid"),

@@ -29,14 +29,23 @@ STORE_SCHEMA = (
 
 
 def refreshed_store(ctx: JobContext, now: _dt.datetime, size: int, days: int) -> DataFrame:
-    """Store new packages, then keep what the retention keeps; written partitioned by load day."""
+    """Store new packages, then keep what the retention keeps.
+
+    The store is written partitioned by source and load day: each of the
+    nine loads then reads only its source's folders, and a retention run
+    prunes whole days.
+    """
     t = ctx.tables
     write_table(rejected_responses(t.api_responses), ctx.path("rejects"))
     new = write_table(build_packages(t.api_responses, t.api_sources, t.etl_jobs, size), ctx.path("new_packages"))
     old = t.stored_packages.select(*STORE_COLUMNS)
     store = expire_packages(append_new(old, as_store_rows(new, now)), now.date(), days)
     path = ctx.path("package_store")
-    store.write.mode("overwrite").partitionBy("load_day").parquet(path)
+    # Rebalancing lets adaptive execution split a hot (source, day) over several
+    # writers and merge small ones, so no folder gets one file per task.
+    store.hint("rebalance", "table_name", "load_day").write.mode("overwrite").partitionBy(
+        "table_name", "load_day"
+    ).parquet(path)
     return ctx.spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path).select(
         *STORE_COLUMNS, "job_uid", "batch_end_time"
     )

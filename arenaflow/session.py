@@ -43,6 +43,19 @@ def checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return current
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one expensive intermediate (for example the deduplicated
+    response bodies) feeds several branches of a plan: without it every
+    branch would rescan and reshuffle the input. The checkpoint lands in the
+    session's checkpoint folder, which survives the loss of executors.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark, f"{output_root(spark)}/arenaflow/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
