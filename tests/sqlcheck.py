@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import glob
 import math
+import json
 import os
 
 import duckdb
@@ -36,19 +37,26 @@ def normal(v):
     return v
 
 
-def spark_rows(df) -> tuple[list[str], collections.Counter]:
+def value(v, is_json: bool):
+    """``v`` in comparable form; JSON text is compared as its parsed value."""
+    if is_json and v is not None:
+        v = json.loads(v)
+    return normal(v)
+
+
+def spark_rows(df, json_cols: frozenset = frozenset()) -> tuple[list[str], collections.Counter]:
     cols = df.columns
-    rows = collections.Counter(tuple(normal(r[c]) for c in cols) for r in df.collect())
+    rows = collections.Counter(tuple(value(r[c], c in json_cols) for c in cols) for r in df.collect())
     return cols, rows
 
 
-def sql_rows(con, sql: str, cols: list[str]) -> collections.Counter:
+def sql_rows(con, sql: str, cols: list[str], json_cols: frozenset = frozenset()) -> collections.Counter:
     rel = con.sql(sql)
     names = rel.columns
     missing = [c for c in cols if c not in names]
     assert not missing, f"statement lacks columns {missing}"
     idx = [names.index(c) for c in cols]
-    return collections.Counter(tuple(normal(r[i]) for i in idx) for r in rel.fetchall())
+    return collections.Counter(tuple(value(r[i], c in json_cols) for i, c in zip(idx, cols)) for r in rel.fetchall())
 
 
 def differences(expected: collections.Counter, actual: collections.Counter, limit: int = 5) -> str:
