@@ -113,7 +113,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
                       now: _dt.datetime = REFRESH_NOW) -> DataFrame:
     """Run the whole load and return the row count of each warehouse table."""
     ctx = job_context(spark, data_dir, "refresh_warehouse", out_dir)
-    return table_counts(refresh_into(ctx, now))
+    tables = refresh_into(ctx, now)
+    if now == REFRESH_NOW:
+        with _LOCK:
+            _WAREHOUSES.setdefault((spark.sparkContext.applicationId, data_dir), ctx.out_dir)
+    return table_counts(tables)
 
 
 _WAREHOUSES: dict[tuple[str, str], str] = {}
