@@ -214,3 +214,28 @@ def build_fanout_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the source list into requests, fanning out over the warehouse's known keys."""
     ctx = job_context(spark, data_dir, "build_fanout_requests")
     return fanout_requests(ctx.tables.api_sources, warehouse_parents(ctx.tables.stored_packages))
+
+
+def refetch_plan_from(sources: DataFrame, store: DataFrame, responses: DataFrame) -> DataFrame:
+    """Fan-out requests that no successful response covers yet, with their failed fetches so far.
+
+    A url counts as covered when some ok response of its source fetched it,
+    in any job. Requests never tried have ``n_failed`` 0.
+    """
+    requests = fanout_requests(sources, warehouse_parents(store)).filter(F.col("parent_id").isNotNull())
+    distinct = distinct_responses(responses)
+    covered = distinct.filter(F.col("ok")).select("table_name", "url").distinct()
+    failures = distinct.filter(~F.col("ok")).groupBy("table_name", "url").agg(
+        F.count(F.lit(1)).alias("n_failed"), F.max("end_time").alias("last_failed_end")
+    )
+    missing = requests.join(covered, ["table_name", "url"], "left_anti").join(failures, ["table_name", "url"], "left")
+    return missing.select(
+        "table_name", "parent_id", "url", "priority",
+        F.coalesce("n_failed", F.lit(0)).alias("n_failed"), "last_failed_end",
+    )
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill plan for the fan-out sources: requests for known parent keys without a successful response."""
+    t = job_context(spark, data_dir, "refetch_plan").tables
+    return refetch_plan_from(t.api_sources, t.stored_packages, t.api_responses)
