@@ -29,6 +29,8 @@ from arenaflow.streaming.sources import read_stream
 WINDOW = "10 minutes"
 # Buckets of the streamed pro_matches_fact: a micro-batch rewrites only the buckets its keys fall in.
 FACT_BUCKETS = 16
+# Batches one micro-batch may touch and still have their folders picked by name; beyond, a semi-join.
+TOUCHED_PRUNE_LIMIT = 1000
 
 
 def run_available(query_builder, checkpoint: str):
@@ -120,21 +122,35 @@ def package_stream(responses: DataFrame, sources: DataFrame, jobs: DataFrame, ou
                    size: int = 500) -> None:
     """Keep ``<out>/package_store`` equal to packaging all responses seen so far.
 
-    Each micro-batch is kept under ``<out>/seen``; the batches it touches are
-    repackaged from all their responses seen so far and their partitions of
-    the store (one per source and job) are replaced, so a late row rewrites
-    its batch's packages and leaves the other batches alone.
+    Each micro-batch is kept under ``<out>/seen``, partitioned by source and
+    job; the batches it touches are repackaged from all their responses seen
+    so far and their partitions of the store (one per source and job) are
+    replaced, so a late row rewrites its batch's packages and leaves the other
+    batches alone. Only the touched batches' folders of ``seen`` are read: the
+    touched (source, job) pairs of one micro-batch are few, and filtering on
+    the partition columns prunes the scan to them.
     """
+    seen_path = f"{out}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prepare(spark)
-        batch.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/seen/micro_batch={batch_id}")
-        touched = batch.select(job_key().alias("_job"), "table_name").distinct()
-        seen = spark.read.schema(SCHEMAS["api_responses"] + ", micro_batch bigint").option("basePath", f"{out}/seen").parquet(
-            f"{out}/seen"
-        ).drop("micro_batch")
-        affected = seen.withColumn("_job", job_key()).join(touched, ["_job", "table_name"], "left_semi").drop("_job")
+        keyed = batch.withColumn("batch_job", job_key()).withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
+        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "table_name", "batch_job", "micro_batch"
+        ).parquet(seen_path)
+        pair = F.concat_ws("\u001f", "table_name", "batch_job")
+        touched_df = keyed.select(pair.alias("pair")).distinct()
+        touched = [r["pair"] for r in touched_df.limit(TOUCHED_PRUNE_LIMIT + 1).collect()]
+        if not touched:
+            return
+        seen = spark.read.schema(SCHEMAS["api_responses"] + ", batch_job string, micro_batch bigint").parquet(seen_path)
+        if len(touched) <= TOUCHED_PRUNE_LIMIT:
+            # A predicate on partition columns only: the scan lists just these folders.
+            affected = seen.filter(pair.isin(touched))
+        else:
+            affected = seen.join(touched_df, pair == touched_df["pair"], "left_semi")
+        affected = affected.drop("batch_job", "micro_batch")
         packages = build_packages(affected, sources, jobs, size).select(*PACKAGE_COLUMNS)
         packages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "table_name", "job_uid"
