@@ -17,12 +17,12 @@ from arenaflow.operators.mapping import typed_columns
 from arenaflow.operators.store import ordered_records
 from arenaflow.plans.common import job_context
 from arenaflow.session import write_table
-from arenaflow.specs import HEROES_DICT_COLUMNS, LOADS
+from arenaflow.specs import HEROES_DICT_COLUMNS, LOADS, SourceLoad
 
 
-def typed_source_records(store: DataFrame, source: str, tz: str = "UTC") -> DataFrame:
+def typed_source_records(store: DataFrame, source: str, tz: str = "UTC", spec: SourceLoad | None = None) -> DataFrame:
     """Typed rows of every object record of ``source``, with their load ``_order``."""
-    spec = LOADS[source]
+    spec = spec or LOADS[source]
     packages = store.filter(F.col("table_name") == source)
     recs = ordered_records(packages).filter(J.is_object(F.col("rec")))
     return recs.select(*typed_columns(F.col("rec"), spec, tz), "_order")
@@ -35,11 +35,16 @@ def rejected_records(store: DataFrame, source: str, tz: str = "UTC") -> DataFram
     return typed.filter(~non_null_keys(typed, list(spec.key)))
 
 
-def load_source(store: DataFrame, source: str, tz: str = "UTC", key: tuple[str, ...] | None = None) -> DataFrame:
-    """The warehouse rows ``source`` gives: one per key, the last record in load order winning whole."""
-    spec = LOADS[source]
+def load_source(store: DataFrame, source: str, tz: str = "UTC", key: tuple[str, ...] | None = None,
+                spec: SourceLoad | None = None) -> DataFrame:
+    """The warehouse rows ``source`` gives: one per key, the last record in load order winning whole.
+
+    ``spec`` defaults to the library's load of ``source``; the refresh passes
+    the one the declarative field mapping gives.
+    """
+    spec = spec or LOADS[source]
     key_cols = list(key or spec.key)
-    typed = typed_source_records(store, source, tz)
+    typed = typed_source_records(store, source, tz, spec)
     keyed = typed.filter(non_null_keys(typed, key_cols))
     values = [c for c in spec.columns if c not in key_cols]
     return latest_per_key(keyed, key_cols, "_order", values).select(*spec.columns)

@@ -18,7 +18,10 @@ from arenaflow.plans.common import JobContext, job_context
 from arenaflow.plans.loads import load_heroes_dict_from, load_source
 from arenaflow.plans.packaging import append_new, as_store_rows
 from arenaflow.session import write_table
-from arenaflow.specs import DEFAULT_PACKAGE_SIZE, HEROES_DICT_COLUMNS, LOADS, RETENTION_DAYS, WAREHOUSE_KEYS
+from arenaflow.specs import (
+    DEFAULT_PACKAGE_SIZE, HEROES_DICT_COLUMNS, LOADS, RETENTION_DAYS, WAREHOUSE_KEYS, MappingError, SourceLoad,
+    specs_from_mappings,
+)
 
 REFRESH_NOW = _dt.datetime(2026, 9, 1)
 WAREHOUSE_TABLES = list(WAREHOUSE_KEYS)
@@ -51,20 +54,22 @@ def refreshed_store(ctx: JobContext, now: _dt.datetime, size: int, days: int) ->
     )
 
 
-def load_in_priority_order(ctx: JobContext, store: DataFrame) -> dict[str, DataFrame]:
+def load_in_priority_order(ctx: JobContext, store: DataFrame, specs: dict[str, SourceLoad] | None = None) -> dict[str, DataFrame]:
     """Load every source in api_sources priority order; returns the written warehouse tables.
 
     Each table starts empty and takes its source's rows by key; heroes_dict is
-    fed by two sources, each replacing only the columns it owns.
+    fed by two sources, each replacing only the columns it owns. ``specs``
+    (by default the library's) say which record field feeds each column.
     """
+    specs = specs or LOADS
     order = [r["table_name"] for r in ctx.tables.api_sources.select("priority", "table_name").orderBy("priority").collect()]
     written: dict[str, DataFrame] = {}
     heroes_stage = None
     for source in order:
-        if source not in LOADS:
+        if source not in specs:
             continue
-        spec = LOADS[source]
-        rows = load_source(store, source)
+        spec = specs[source]
+        rows = load_source(store, source, spec=spec)
         if spec.table == "heroes_dict":
             owned = [c for c in spec.columns if c != "hero_id"]
             base = heroes_stage if heroes_stage is not None else ctx.spark.createDataFrame(
@@ -80,23 +85,28 @@ def load_in_priority_order(ctx: JobContext, store: DataFrame) -> dict[str, DataF
     return written
 
 
-class MappingError(ValueError):
-    """The declarative field mapping would break a load."""
+# The mapping is a configuration table; more rows than this means it is not one.
+MAPPING_ROW_LIMIT = 100_000
 
 
-def check_mappings(ctx: JobContext) -> None:
-    """Stop before loading when a source's mapping fails validation."""
+def check_mappings(ctx: JobContext) -> dict[str, SourceLoad]:
+    """Stop before loading when a source's mapping fails validation; return the load specs it gives."""
     report = validate_field_mappings_from(ctx.tables.field_mappings, ctx.tables.api_sources)
     bad = failing_sources(report)
     if bad:
         raise MappingError(f"field mappings fail validation for sources: {sorted(bad)}")
+    cols = ["table_name_source", "source_field", "target_field", "table_name_dwh", "transformation"]
+    rows = ctx.tables.field_mappings.select(*cols).distinct().limit(MAPPING_ROW_LIMIT + 1).collect()
+    if len(rows) > MAPPING_ROW_LIMIT:
+        raise MappingError(f"field_mappings holds more than {MAPPING_ROW_LIMIT} distinct rows")
+    return specs_from_mappings([r.asDict() for r in rows])
 
 
 def refresh_into(ctx: JobContext, now: _dt.datetime = REFRESH_NOW, size: int = DEFAULT_PACKAGE_SIZE,
                  days: int = RETENTION_DAYS) -> dict[str, DataFrame]:
     """Validate the mapping, package, purge and load; returns the written warehouse tables."""
-    check_mappings(ctx)
-    return load_in_priority_order(ctx, refreshed_store(ctx, now, size, days))
+    specs = check_mappings(ctx)
+    return load_in_priority_order(ctx, refreshed_store(ctx, now, size, days), specs)
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:

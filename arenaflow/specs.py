@@ -123,3 +123,57 @@ HEROES_DICT_COLUMNS = ["hero_id", "primary_attr", "localized_name", "pro_ban", "
 # Package size and retention defaults of the load.
 DEFAULT_PACKAGE_SIZE = 500
 RETENTION_DAYS = 60
+
+# The one declared field transformation: epoch seconds to wall-clock time.
+EPOCH_TRANSFORMATION = "epoch_seconds_to_text"
+
+
+class MappingError(ValueError):
+    """The declarative field mapping would break a load."""
+
+
+def specs_from_mappings(rows: list[dict]) -> dict[str, SourceLoad]:
+    """Load specs whose source fields come from the declarative mapping rows.
+
+    Each row is ``{table_name_source, source_field, target_field,
+    table_name_dwh, transformation}``; repeated rows count once. The mapping
+    decides which record field feeds each warehouse column, so a renamed API
+    field only needs a new mapping row. Column types, column order and keys
+    stay this library's, since the mapping declares names only. A mapped
+    column the library cannot type, a column it expects but no row maps, an
+    unknown transformation or a source feeding another table stops the load.
+    Fields the library adds itself (the requested hero of a matchup) are kept.
+    """
+    by_source: dict[str, dict[str, dict]] = {}
+    for row in rows:
+        by_source.setdefault(row["table_name_source"], {})[row["target_field"]] = row
+    out: dict[str, SourceLoad] = {}
+    for source, mapped in by_source.items():
+        base = LOADS.get(source)
+        if base is None:
+            raise MappingError(f"no warehouse load is defined for source {source!r}")
+        tables = {r["table_name_dwh"] for r in mapped.values()}
+        if tables != {base.table}:
+            raise MappingError(f"source {source!r} maps into {sorted(tables)}, expected {base.table}")
+        unknown = sorted(set(mapped) - set(base.columns))
+        if unknown:
+            raise MappingError(f"source {source!r} maps columns without a known type: {unknown}")
+        fields = []
+        for f in base.fields:
+            row = mapped.get(f.target)
+            if row is None:
+                if f.target in base.declared_key or f.source != "<id>" or f.target not in base.key:
+                    raise MappingError(f"source {source!r} has no mapping for column {f.target!r}")
+                fields.append(f)
+                continue
+            kind = f.kind
+            rule = row.get("transformation")
+            if rule == EPOCH_TRANSFORMATION:
+                kind = "epoch"
+            elif rule is not None:
+                raise MappingError(f"unknown transformation {rule!r} for {source}.{f.target}")
+            elif kind == "epoch":
+                kind = "bigint"
+            fields.append(Field(f.target, row["source_field"], kind))
+        out[source] = SourceLoad(source, base.table, tuple(fields), base.key, base.declared_key)
+    return out

@@ -1,4 +1,4 @@
-"""Brute-force reference implementations in plain Python, used as test oracles.
+"""Brute-force implementations in plain Python, used as test oracles.
 
 They read the Parquet tables with pyarrow and follow the documented rules
 row by row, with no Spark involved.
