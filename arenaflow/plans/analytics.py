@@ -122,6 +122,35 @@ def hero_pick_ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_pick_ban_rates_from(wh["matches_dim"], wh["heroes_dict"])
 
 
+def hero_meta_by_patch_from(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Per game patch and hero: picks, bans and their rates among that patch's drafts.
+
+    A patch's drafts are its matches whose picks_bans is a non-empty array.
+    Entries are counted like in :func:`hero_pick_ban_rates_from`; a NULL
+    patch forms its own group.
+    """
+    drafted = matches.filter(F.size(J.as_array(J.parse(F.col("picks_bans")))) > 0)
+    n_drafts = drafted.groupBy("patch").agg(F.count(F.lit(1)).alias("n_drafts"))
+    entries = draft_entries(drafted, ["match_id", "patch"]).filter(
+        F.col("hero_id").isNotNull() & F.col("is_pick").isNotNull()
+    )
+    per = entries.groupBy("patch", "hero_id").agg(
+        F.count(F.when(F.col("is_pick"), 1)).alias("picks"), F.count(F.when(~F.col("is_pick"), 1)).alias("bans")
+    )
+    out = per.join(n_drafts, per["patch"].eqNullSafe(n_drafts["patch"])).drop(n_drafts["patch"])
+    out = out.join(heroes.select("hero_id", "localized_name"), "hero_id", "left")
+    return out.select(
+        "patch", "hero_id", "localized_name", "picks", "bans", "n_drafts",
+        (F.col("picks") / F.col("n_drafts")).alias("pick_rate"), (F.col("bans") / F.col("n_drafts")).alias("ban_rate"),
+    )
+
+
+def hero_meta_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each hero's pick and ban rates move from one game patch to the next."""
+    wh = _wh(spark, data_dir, "hero_meta_by_patch")
+    return hero_meta_by_patch_from(wh["matches_dim"], wh["heroes_dict"])
+
+
 def decided_matches(matches: DataFrame, fact: DataFrame) -> DataFrame:
     """Matches present in both match tables with a known result."""
     return matches.join(fact.filter(F.col("radiant_win").isNotNull()).select("match_id", "radiant_win", "league_id"), "match_id")
