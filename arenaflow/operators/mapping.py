@@ -35,10 +35,11 @@ def map_fields(records: DataFrame, mappings: DataFrame, keep: list[str]) -> Data
     """
     from arenaflow.operators.broadcast import bounded_broadcast
 
+    # Repeated mapping rows are copies of one rule and must not repeat output rows.
     maps = bounded_broadcast(
         mappings.select(
             F.col("table_name_source").alias("table_name"), "source_field", "target_field", "table_name_dwh"
-        )
+        ).distinct()
     )
     fields = records.withColumn("_fields", J.as_map(J.parse(F.col("record"))))
     value = J.to_json_text(F.try_element_at(F.col("_fields"), F.col("source_field")))
