@@ -115,3 +115,53 @@ def approx_equal(a, b) -> bool:
             return a is b
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
+
+
+def _strict_json(text):
+    """Parse JSON text as Spark does: NaN and Infinity are not JSON."""
+    def refuse(name):
+        raise ValueError(name)
+
+    if text is None:
+        return None, False
+    try:
+        return json.loads(text, parse_constant=refuse), True
+    except (ValueError, RecursionError):
+        return None, False
+
+
+def packages(data_dir: str, size: int) -> dict[tuple, dict]:
+    """Packages of the fetched responses, keyed by (job_uid, table_name, package_number); uid left out."""
+    fanout = {s["table_name"] for s in rows(data_dir, "api_sources") if "<id>" in s["url"]}
+    ids: dict[str, int] = {}
+    for j in rows(data_dir, "etl_jobs"):
+        if j["uid"] is not None:
+            k = j["uid"].strip(" ").lower()
+            ids[k] = min(ids.get(k, j["id"]), j["id"])
+    winners: dict[tuple, dict] = {}
+    for r in rows(data_dir, "api_responses"):
+        if not r["ok"]:
+            continue
+        key = (r["job_uid"].strip(" ").lower(), r["table_name"], r["url"])
+        rank = (r["end_time"], (0,) if r["body"] is None else (1, r["body"].encode()))
+        if key not in winners or rank > winners[key]["_rank"]:
+            winners[key] = dict(r, _rank=rank)
+    batches: dict[tuple, list] = {}
+    for (job, table, url), w in winners.items():
+        value, ok = _strict_json(w["body"])
+        recs = value if ok and isinstance(value, list) else [value] if ok and isinstance(value, dict) else []
+        for pos, rec in enumerate(recs):
+            order = (_null_first(w["parent_id"]), url, pos)
+            if table in fanout and isinstance(rec, dict):
+                rec = dict(rec)
+                rec["<id>"] = w["parent_id"]
+            batches.setdefault((job, table), []).append((order, rec))
+    out: dict[tuple, dict] = {}
+    for (job, table), recs in batches.items():
+        recs.sort(key=lambda x: x[0])
+        total = -(-len(recs) // size)
+        for p in range(total):
+            chunk = [rec for _, rec in recs[p * size:(p + 1) * size]]
+            out[(job, table, p)] = {"job_id": ids.get(job), "packages_total": total, "n_records": len(chunk),
+                                    "package": chunk}
+    return out

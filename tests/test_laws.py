@@ -233,3 +233,20 @@ def test_advantage_model_scores_only_held_out_matches(spark, sf001):
     scored = models.win_probability_from_advantage(spark, sf001).collect()
     assert scored and all(r["match_id"] % 5 == 0 for r in scored)
     assert all(0.0 <= r["p_radiant_win"] <= 1.0 for r in scored)
+
+
+@pytest.mark.parametrize("folder,size", [("odd", 500), ("sf0.01", 37)])
+def test_packages_equal_brute_force(spark, folder, size):
+    from tests import brute
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    t = job_context(spark, data_dir, "brute").tables
+    got = {
+        (r["job_uid"], r["table_name"], r["package_number"]): {
+            "job_id": r["job_id"], "packages_total": r["packages_total"], "n_records": r["n_records"],
+            "package": json.loads(r["package"]),
+        }
+        for r in build_packages(t.api_responses, t.api_sources, t.etl_jobs, size).collect()
+    }
+    assert got == brute.packages(data_dir, size)
