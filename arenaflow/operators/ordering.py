@@ -4,7 +4,9 @@ A window partitioned only by a batch key puts the whole batch in one task,
 and one batch may hold a large share of all rows. These helpers instead
 range-partition the rows by (group, order), compute sums inside each slice,
 and add the totals of earlier slices from a table with one row per slice and
-group, which is as small as the number of slices plus groups.
+group, which is as small as the number of slices plus groups. The inputs
+are narrow (one row per response or package, not per record), so the sliced
+rows are materialized once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenaflow.session import shuffle_partitions
+from arenaflow.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -32,7 +34,9 @@ def exclusive_running_sum(
     """
     n = slices or shuffle_partitions(df.sparkSession)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id())
+    # The slice ids feed two branches below; materializing them once keeps both on
+    # the same range bounds (a second range exchange could sample other bounds).
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id()))
     inside = Window.partitionBy(_SLICE, *group_cols).orderBy(*keys[len(group_cols):]).rowsBetween(
         Window.unboundedPreceding, -1
     )
