@@ -27,6 +27,18 @@ def ntz_text(ts: Column) -> Column:
     return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)
 
 
+# 'YYYY-MM-DD HH:MM:SS' with its six parts as groups.
+_TEXT_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+
+
 def text_to_ntz(text: Column) -> Column:
-    """Parse 'YYYY-MM-DD HH:MM:SS' text; NULL when it does not read."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    """Parse 'YYYY-MM-DD HH:MM:SS' wall-clock text; NULL when it does not read.
+
+    The timestamp is built from the text's parts, so no session time zone is
+    involved: a wall-clock time inside a daylight-saving gap reads unchanged.
+    """
+    part = lambda i: F.regexp_extract(text, _TEXT_TIME, i).try_cast("int")
+    return F.when(
+        text.rlike(_TEXT_TIME),
+        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+    )

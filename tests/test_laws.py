@@ -250,3 +250,22 @@ def test_packages_equal_brute_force(spark, folder, size):
         for r in build_packages(t.api_responses, t.api_sources, t.etl_jobs, size).collect()
     }
     assert got == brute.packages(data_dir, size)
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from arenaflow.functions.time import epoch_to_ntz, ntz_text, text_to_ntz
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.createDataFrame([("2026-03-29 02:30:00", 1774747800)], "t string, e bigint")
+        row = df.select(
+            ntz_text(text_to_ntz(F.col("t"))).alias("read"),
+            ntz_text(epoch_to_ntz(F.col("e"))).alias("utc"),
+            ntz_text(epoch_to_ntz(F.col("e"), "Europe/Berlin")).alias("berlin"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 02:30 on 2026-03-29 falls in Berlin's spring-forward gap; as wall-clock text it must read unchanged.
+    assert row["read"] == "2026-03-29 02:30:00"
+    assert row["utc"] == "2026-03-29 01:30:00" and row["berlin"] == "2026-03-29 03:30:00"
