@@ -26,12 +26,14 @@ def object_records(df: DataFrame, rec_col: str = "rec") -> DataFrame:
     return df.filter(J.is_object(F.col(rec_col)))
 
 
-def map_fields(records: DataFrame, mappings: DataFrame, keep: list[str]) -> DataFrame:
+def map_fields(records: DataFrame, mappings: DataFrame, keep: list[str], rec_col: str | None = None) -> DataFrame:
     """One row per record and mapped field of its source: ``target_field`` and the value's JSON text.
 
-    ``records`` carries ``table_name``, ``parent_id`` and the record as JSON
-    text in ``record``. The mapping table is joined by source name (it is a
-    small configuration table); source field ``<id>`` takes the parent id.
+    ``records`` carries ``table_name``, ``parent_id`` and the record, either
+    as JSON text in ``record`` or, with ``rec_col``, as an already parsed
+    VARIANT (which saves printing and reparsing every record). The mapping
+    table is joined by source name (it is a small configuration table);
+    source field ``<id>`` takes the parent id.
     """
     from arenaflow.operators.broadcast import bounded_broadcast
 
@@ -41,7 +43,8 @@ def map_fields(records: DataFrame, mappings: DataFrame, keep: list[str]) -> Data
             F.col("table_name_source").alias("table_name"), "source_field", "target_field", "table_name_dwh"
         ).distinct()
     )
-    fields = records.withColumn("_fields", J.as_map(J.parse(F.col("record"))))
+    parsed = F.col(rec_col) if rec_col else J.parse(F.col("record"))
+    fields = records.withColumn("_fields", J.as_map(parsed))
     value = J.to_json_text(F.try_element_at(F.col("_fields"), F.col("source_field")))
     joined = fields.join(maps, "table_name")
     return joined.select(

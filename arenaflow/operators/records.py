@@ -50,11 +50,19 @@ def explode_elements(df: DataFrame, elements: Column, keep: list[str]) -> DataFr
     return out.filter(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("bigint"))
 
 
+def response_records(responses: DataFrame) -> DataFrame:
+    """Records of every distinct successful response, in body order, parsed: VARIANT ``rec``.
+
+    Filter ``responses`` (by source, say) before calling: the filter then
+    reaches the scan and fewer bodies are deduplicated and parsed.
+    """
+    ok = distinct_responses(responses.filter(F.col("ok")))
+    return explode_body(ok, "body", ["job_uid", "url", "start_time", "table_name", "parent_id"])
+
+
 def explode_records(responses: DataFrame) -> DataFrame:
     """Records of every successful response, in body order; JSON text in ``record``."""
-    ok = distinct_responses(responses).filter(F.col("ok"))
-    recs = explode_body(ok, "body", ["job_uid", "url", "start_time", "table_name", "parent_id"])
-    return recs.select(
+    return response_records(responses).select(
         "job_uid", "url", "start_time", "position", "table_name", "parent_id", F.to_json("rec").alias("record")
     )
 
@@ -86,11 +94,13 @@ def fanout_tables(sources: DataFrame) -> DataFrame:
     )
 
 
-def inject_parent_id(records: DataFrame, sources: DataFrame) -> DataFrame:
-    """Records of fan-out sources with field ``<id>`` set to the request's parent id."""
-    fan = records.join(fanout_tables(sources), "table_name", "left_semi")
-    rec = J.parse(F.col("record"))
-    return fan.select(
+def inject_parent_id(responses: DataFrame, sources: DataFrame) -> DataFrame:
+    """Records of fan-out sources with field ``<id>`` set to the request's parent id.
+
+    Responses of other sources are dropped before their bodies are parsed.
+    """
+    fan = responses.join(fanout_tables(sources), "table_name", "left_semi")
+    return response_records(fan).select(
         "job_uid", "url", "start_time", "position",
-        J.with_field(rec, ID_FIELD, F.col("parent_id")).alias("record"),
+        J.with_field(F.col("rec"), ID_FIELD, F.col("parent_id")).alias("record"),
     )

@@ -59,15 +59,15 @@ def envelope_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | N
 def map_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped fields of every response record, one row per record and mapping row."""
     ctx = job_context(spark, data_dir, "map_fields")
-    recs = R.explode_records(ctx.tables.api_responses)
-    return apply_mappings(recs, ctx.tables.field_mappings, RECORD_KEY)
+    recs = R.response_records(ctx.tables.api_responses)
+    return apply_mappings(recs, ctx.tables.field_mappings, RECORD_KEY, rec_col="rec")
 
 
 def epoch_to_text(spark: SparkSession, data_dir: str, tz: str = "Europe/Berlin") -> DataFrame:
     """Match start epochs as 'YYYY-MM-DD HH:MM:SS' text in UTC and in time zone ``tz``."""
     ctx = job_context(spark, data_dir, "epoch_to_text")
-    recs = R.explode_records(ctx.tables.api_responses).filter(F.col("table_name") == "pro_matches")
-    epoch = J.to_bigint(J.field(J.parse(F.col("record")), "start_time"))
+    recs = R.response_records(ctx.tables.api_responses.filter(F.col("table_name") == "pro_matches"))
+    epoch = J.to_bigint(J.field(F.col("rec"), "start_time"))
     out = recs.select(*RECORD_KEY, epoch.alias("epoch"))
     return out.select(
         *RECORD_KEY, "epoch",
@@ -79,7 +79,7 @@ def epoch_to_text(spark: SparkSession, data_dir: str, tz: str = "Europe/Berlin")
 def inject_parent_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of fan-out sources with the request id exposed as field '<id>'."""
     ctx = job_context(spark, data_dir, "inject_parent_id")
-    return R.inject_parent_id(R.explode_records(ctx.tables.api_responses), ctx.tables.api_sources)
+    return R.inject_parent_id(ctx.tables.api_responses, ctx.tables.api_sources)
 
 
 def resolve_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def response_record_order() -> F.Column:
 
 def fetched_records(responses: DataFrame, source: str) -> DataFrame:
     """Object records of ``source`` from distinct successful responses, with their ``_order``."""
-    ok = distinct_responses(responses).filter((F.col("table_name") == source) & F.col("ok"))
+    ok = distinct_responses(responses.filter((F.col("table_name") == source) & F.col("ok")))
     recs = R.explode_body(ok, "body", ["job_uid", "url", "start_time", "end_time", "parent_id"])
     return recs.withColumn("_order", response_record_order())
 

@@ -14,7 +14,12 @@ BATCH_KEY = ["job_key", "table_name"]
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per fetch; repeated copies of a row count once."""
+    """One row per fetch; repeated copies of a row count once.
+
+    Copies agree on every column, so a filter on any column may run before
+    this step; callers filter first so the predicate reaches the scan and the
+    dedupe sees fewer rows.
+    """
     return responses.dropDuplicates(RESPONSE_KEY)
 
 
