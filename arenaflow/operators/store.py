@@ -65,3 +65,18 @@ def stored_package_records(store: DataFrame) -> DataFrame:
         F.to_json("rec").alias("record"),
         (F.col("_before") + F.col("position") + 1).alias("load_rank"),
     )
+
+
+def write_store(store: DataFrame, path: str) -> DataFrame:
+    """Write a package store at ``path`` partitioned by source and load day; return it read back.
+
+    Each load then reads only its source's folders and retention prunes
+    whole days. Rebalancing lets adaptive execution split a hot (source, day)
+    over several writers and merge small ones, so no folder gets one file
+    per task.
+    """
+    store.hint("rebalance", "table_name", "load_day").write.mode("overwrite").partitionBy(
+        "table_name", "load_day"
+    ).parquet(path)
+    reader = store.sparkSession.read.schema(store.schema).option("basePath", path)
+    return reader.parquet(path).select(*store.columns)

@@ -14,7 +14,7 @@ from arenaflow.operators.envelopes import object_lines
 from arenaflow.operators.jobs import job_ids
 from arenaflow.operators.records import explode_elements, rejected_responses
 from arenaflow.operators.retention import expire_packages as expire
-from arenaflow.operators.store import STORE_COLUMNS, stored_package_records as store_records
+from arenaflow.operators.store import STORE_COLUMNS, stored_package_records as store_records, write_store
 from arenaflow.plans.common import job_context
 from arenaflow.session import write_table
 from arenaflow.specs import DEFAULT_PACKAGE_SIZE, RETENTION_DAYS
@@ -58,7 +58,7 @@ def package_responses_into(
     write_table(rejected_responses(responses), f"{out}/rejects")
     packages = write_table(P.build_packages(responses, sources, jobs, size), f"{out}/packages")
     stored = expire(append_new(store, as_store_rows(packages, now)), now.date(), days)
-    stored = write_table(stored, f"{out}/package_store")
+    stored = write_store(stored, f"{out}/package_store")
     write_table(P.package_envelopes(stored.join(packages.select("uid"), "uid", "left_semi")), f"{out}/package_envelopes")
     return packages.select(*PACKAGE_COLUMNS)
 
@@ -124,7 +124,7 @@ def expire_packages(spark: SparkSession, data_dir: str, as_of: _dt.date = _dt.da
     """Apply the retention to the package store and write the kept rows as the new store."""
     ctx = job_context(spark, data_dir, "expire_packages", out_dir)
     kept = expire(ctx.tables.stored_packages, as_of, days).select(*STORE_COLUMNS)
-    return write_table(kept, ctx.path("package_store"))
+    return write_store(kept, ctx.path("package_store"))
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -192,7 +192,7 @@ def package_extract_envelopes(spark: SparkSession, data_dir: str, out_dir: str |
     stamp = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     new_rows = new_rows.withColumn("load_date", stamp).withColumn("load_day", stamp.cast("date"))
     store = expire(append_new(ctx.tables.stored_packages, new_rows.select(*STORE_COLUMNS)), now.date(), days)
-    write_table(store, ctx.path("package_store"))
+    write_store(store, ctx.path("package_store"))
     envelopes = (
         packages.groupBy("seq")
         .agg(F.sort_array(F.collect_list(F.struct(

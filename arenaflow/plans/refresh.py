@@ -13,7 +13,7 @@ from arenaflow.operators.mapping import failing_sources, validate_field_mappings
 from arenaflow.operators.packaging import build_packages
 from arenaflow.operators.records import rejected_responses
 from arenaflow.operators.retention import expire_packages
-from arenaflow.operators.store import STORE_COLUMNS
+from arenaflow.operators.store import STORE_COLUMNS, write_store
 from arenaflow.plans.common import JobContext, job_context
 from arenaflow.plans.loads import load_heroes_dict_from, load_source
 from arenaflow.plans.packaging import append_new, as_store_rows
@@ -25,33 +25,16 @@ from arenaflow.specs import (
 
 REFRESH_NOW = _dt.datetime(2026, 9, 1)
 WAREHOUSE_TABLES = list(WAREHOUSE_KEYS)
-STORE_SCHEMA = (
-    "uid string, job_id bigint, package string, load_date timestamp_ntz, table_name string, "
-    "package_number bigint, packages_total bigint, load_day date, job_uid string, batch_end_time timestamp_ntz"
-)
 
 
 def refreshed_store(ctx: JobContext, now: _dt.datetime, size: int, days: int) -> DataFrame:
-    """Store new packages, then keep what the retention keeps.
-
-    The store is written partitioned by source and load day: each of the
-    nine loads then reads only its source's folders, and a retention run
-    prunes whole days.
-    """
+    """Store new packages, then keep what the retention keeps; written partitioned by source and load day."""
     t = ctx.tables
     write_table(rejected_responses(t.api_responses), ctx.path("rejects"))
     new = write_table(build_packages(t.api_responses, t.api_sources, t.etl_jobs, size), ctx.path("new_packages"))
     old = t.stored_packages.select(*STORE_COLUMNS)
     store = expire_packages(append_new(old, as_store_rows(new, now)), now.date(), days)
-    path = ctx.path("package_store")
-    # Rebalancing lets adaptive execution split a hot (source, day) over several
-    # writers and merge small ones, so no folder gets one file per task.
-    store.hint("rebalance", "table_name", "load_day").write.mode("overwrite").partitionBy(
-        "table_name", "load_day"
-    ).parquet(path)
-    return ctx.spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path).select(
-        *STORE_COLUMNS, "job_uid", "batch_end_time"
-    )
+    return write_store(store.select(*STORE_COLUMNS, "job_uid", "batch_end_time"), ctx.path("package_store"))
 
 
 def load_in_priority_order(ctx: JobContext, store: DataFrame, specs: dict[str, SourceLoad] | None = None) -> dict[str, DataFrame]:
