@@ -47,6 +47,7 @@ def load_in_priority_order(ctx: JobContext, store: DataFrame, specs: dict[str, S
     specs = specs or LOADS
     order = [r["table_name"] for r in ctx.tables.api_sources.select("priority", "table_name").orderBy("priority").collect()]
     written: dict[str, DataFrame] = {}
+    hero_feeds = [s for s in order if s in specs and specs[s].table == "heroes_dict"]
     heroes_stage = None
     for source in order:
         if source not in specs:
@@ -59,12 +60,12 @@ def load_in_priority_order(ctx: JobContext, store: DataFrame, specs: dict[str, S
                 [], "hero_id bigint, primary_attr string, localized_name string, pro_ban bigint, pro_win bigint, pro_pick bigint"
             )
             merged = merge_partial_columns(base, rows, ["hero_id"], owned, HEROES_DICT_COLUMNS)
-            heroes_stage = write_table(merged, ctx.path(f"stage/heroes_dict_after_{source}"))
-            written["heroes_dict"] = heroes_stage
+            # Each feed's merge is written before the next reads it; the last one is the table.
+            last = source == hero_feeds[-1]
+            path = ctx.path("warehouse/heroes_dict" if last else f"stage/heroes_dict_after_{source}")
+            heroes_stage = written["heroes_dict"] = write_table(merged, path)
         else:
             written[spec.table] = write_table(rows, ctx.path(f"warehouse/{spec.table}"))
-    if "heroes_dict" in written:
-        written["heroes_dict"] = write_table(written["heroes_dict"], ctx.path("warehouse/heroes_dict"))
     return written
 
 
