@@ -31,14 +31,14 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
-def team_sides(fact: DataFrame) -> DataFrame:
-    """One row per (match, side) a team held, with the side's result ('won', 'lost' or NULL)."""
+def team_sides(fact: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (match, side) a team held, with the side's result ('won', 'lost' or NULL) and ``keep`` columns."""
     radiant = fact.select(
-        "match_id", F.col("radiant_team_id").alias("team_id"),
+        "match_id", *keep, F.col("radiant_team_id").alias("team_id"),
         F.when(F.col("radiant_win"), "won").when(~F.col("radiant_win"), "lost").alias("result"),
     )
     dire = fact.select(
-        "match_id", F.col("dire_team_id").alias("team_id"),
+        "match_id", *keep, F.col("dire_team_id").alias("team_id"),
         F.when(~F.col("radiant_win"), "won").when(F.col("radiant_win"), "lost").alias("result"),
     )
     return radiant.unionByName(dire).filter(F.col("team_id").isNotNull())
@@ -64,6 +64,34 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_standings_from(wh["pro_matches_fact"], wh["teams_dict"])
 
 
+def league_tier_standings_from(fact: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
+    """Win-loss record of every team per league tier.
+
+    A match's tier is its league's tier in leagues_dict; matches of unknown
+    leagues, or leagues without a tier, form the NULL tier. Sides are counted
+    as in :func:`team_standings_from`.
+    """
+    tiers = leagues.select("league_id", "tier")
+    tiered = team_sides(fact, ("league_id",)).join(tiers, "league_id", "left")
+    per = tiered.groupBy("tier", "team_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count(F.when(F.col("result") == "won", 1)).alias("wins"),
+        F.count(F.when(F.col("result") == "lost", 1)).alias("losses"),
+        F.count(F.when(F.col("result").isNull(), 1)).alias("undecided"),
+    )
+    out = per.join(teams.select("team_id", "name"), "team_id", "left")
+    return out.select(
+        "tier", "team_id", "name", "matches", "wins", "losses", "undecided",
+        _ratio(F.col("wins"), F.col("wins") + F.col("losses")).alias("win_rate"),
+    )
+
+
+def league_tier_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win-loss record of every team at each league tier."""
+    wh = _wh(spark, data_dir, "league_tier_standings")
+    return league_tier_standings_from(wh["pro_matches_fact"], wh["leagues_dict"], wh["teams_dict"])
+
+
 def league_match_summary_from(fact: DataFrame, leagues: DataFrame) -> DataFrame:
     per = fact.groupBy("league_id").agg(
         F.count(F.lit(1)).alias("n_matches"),
