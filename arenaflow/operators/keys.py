@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key_cols: list[str], order: Column | str, value_cols: list[str]) -> DataFrame:
     """Per key, the values of the row with the greatest ``order`` (a total order, NULLs first).
 
-    ``max_by`` is a hash aggregate with a map-side partial step, so a key held
-    by many rows is reduced to one row per task before the shuffle.
+    ``max_by`` is an aggregate with a map-side partial step (sort-based when
+    the values hold strings), so a key held by many rows is reduced to one
+    row per task before the shuffle.
     """
     order = F.col(order) if isinstance(order, str) else order
     winner = F.max_by(F.struct(*value_cols), order).alias("_winner")

@@ -2,7 +2,7 @@
 
 Each report is a function of warehouse DataFrames (``*_from``) plus a job
 ``name(spark, data_dir)`` that reads the refreshed warehouse of a data folder.
-Aggregations are hash aggregates with map-side partial steps; no report
+Aggregations run with map-side partial steps; no report
 funnels a whole group through one task.
 """
 

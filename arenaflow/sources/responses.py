@@ -31,7 +31,7 @@ def job_key(col: str = "job_uid"):
 def latest_ok_per_url(responses: DataFrame) -> DataFrame:
     """Per batch and url, the ok response that counts: the latest end_time, then greatest body.
 
-    A hash aggregate with a partial (map-side) step: a url fetched many times
+    An aggregate with a partial (map-side) step: a url fetched many times
     is reduced before the shuffle, and only one body per url crosses it.
     """
     winner = F.max(F.struct("end_time", "body", "start_time", "parent_id", "job_uid")).alias("w")
