@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenaflow.operators.ordering import dense_rank_by_order
 from arenaflow.plans.common import job_context
 from arenaflow.plans.refresh import warehouse
 from arenaflow.session import checkpoint_dir, ship_with_tasks
@@ -120,3 +121,33 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo rating, matches played and peak rating of every team."""
     ctx = job_context(spark, data_dir, "team_elo_ratings")
     return team_elo_ratings_from(warehouse(spark, data_dir)["pro_matches_fact"], ctx.path("checkpoints"))
+
+
+def rating_agreement_from(teams: DataFrame, elo: DataFrame) -> DataFrame:
+    """Each team's API rating beside its Elo rating from played matches, with both ranks.
+
+    Teams need a non-NULL rating in teams_dict and at least one rated match.
+    Rank 1 is the highest rating, ties to the smaller team id; ranks come from
+    a distributed rank, so no single task orders all teams.
+    ``rank_correlation`` is the Pearson correlation of the two ranks over all
+    these teams (the same on every row; NULL with fewer than two teams).
+    """
+    both = teams.filter(F.col("rating").isNotNull()).select("team_id", "name", F.col("rating").alias("api_rating")).join(
+        elo.select("team_id", F.col("rating").alias("elo_rating")), "team_id"
+    ).withColumn("_all", F.lit(0))
+    ranked = dense_rank_by_order(both, ["_all"], [(-F.col("api_rating")).alias("_a"), "team_id"], "api_rank")
+    ranked = dense_rank_by_order(ranked, ["_all"], [(-F.col("elo_rating")).alias("_e"), "team_id"], "elo_rank")
+    corr = ranked.groupBy("_all").agg(F.corr("api_rank", "elo_rank").alias("rank_correlation"))
+    out = ranked.join(F.broadcast(corr), "_all")
+    return out.select(
+        "team_id", "name", "api_rating", "elo_rating", "api_rank", "elo_rank",
+        (F.col("api_rank") - F.col("elo_rank")).alias("rank_gap"), "rank_correlation",
+    )
+
+
+def rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the API's team ratings agree with Elo ratings earned in the loaded matches."""
+    ctx = job_context(spark, data_dir, "rating_agreement")
+    wh = warehouse(spark, data_dir)
+    elo = team_elo_ratings_from(wh["pro_matches_fact"], ctx.path("checkpoints"))
+    return rating_agreement_from(wh["teams_dict"], elo)

@@ -154,7 +154,7 @@ def _used_matches(spark, sf001):
     )
 
 
-def test_elo_equals_sequential_play(spark, sf001):
+def _sequential_elo(spark, sf001):
     matches = _used_matches(spark, sf001).filter(F.col("radiant_win").isNotNull() & F.col("start_time").isNotNull())
     rating, games, peak = {}, {}, {}
     for m in sorted(matches.collect(), key=lambda m: (m["start_time"], m["match_id"])):
@@ -165,6 +165,30 @@ def test_elo_equals_sequential_play(spark, sf001):
         for team in (r, d):
             games[team] = games.get(team, 0) + 1
             peak[team] = max(peak.get(team, float("-inf")), rating[team])
+    return rating, games, peak
+
+
+def test_rating_agreement_ranks_and_correlation(spark, sf001):
+    elo, _, _ = _sequential_elo(spark, sf001)
+    api = {r["team_id"]: (r["name"], r["rating"]) for r in warehouse(spark, sf001)["teams_dict"].collect()
+           if r["rating"] is not None and r["team_id"] in elo}
+    api_rank = {t: i + 1 for i, t in enumerate(sorted(api, key=lambda t: (-api[t][1], t)))}
+    elo_rank = {t: i + 1 for i, t in enumerate(sorted(api, key=lambda t: (-elo[t], t)))}
+    n = len(api)
+    xs, ys = [api_rank[t] for t in api], [elo_rank[t] for t in api]
+    mx, my = sum(xs) / n, sum(ys) / n
+    cov = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+    corr = cov / (sum((x - mx) ** 2 for x in xs) * sum((y - my) ** 2 for y in ys)) ** 0.5
+    got = {r["team_id"]: r for r in graph.rating_agreement(spark, sf001).collect()}
+    assert set(got) == set(api)
+    for t, r in got.items():
+        assert (r["api_rank"], r["elo_rank"], r["rank_gap"]) == (api_rank[t], elo_rank[t], api_rank[t] - elo_rank[t])
+        assert r["elo_rating"] == pytest.approx(elo[t], abs=1e-9) and r["name"] == api[t][0]
+        assert r["rank_correlation"] == pytest.approx(corr, abs=1e-12)
+
+
+def test_elo_equals_sequential_play(spark, sf001):
+    rating, games, peak = _sequential_elo(spark, sf001)
     got = {r["team_id"]: r for r in graph.team_elo_ratings(spark, sf001).collect()}
     assert set(got) == set(rating)
     for team, value in rating.items():
