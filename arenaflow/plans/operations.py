@@ -239,3 +239,41 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill plan for the fan-out sources: requests for known parent keys without a successful response."""
     t = job_context(spark, data_dir, "refetch_plan").tables
     return refetch_plan_from(t.api_sources, t.stored_packages, t.api_responses)
+
+
+def fetch_backlog_by_job_from(sources: DataFrame, store: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per job and fan-out source: parent keys known, requested, fetched ok, failed and still pending.
+
+    Known keys are those of the warehouse the stored packages load into. A
+    key counts as requested by a job when one of its responses names it, as
+    ok when one of them succeeded, and as failed when none did; pending keys
+    are known keys the job never requested. Counts come from per-job
+    aggregates joined to one count per source, so no job is paired with
+    every key.
+    """
+    fan = R.fanout_tables(sources)
+    known = warehouse_parents(store).filter(F.col("parent_id").isNotNull()).distinct()
+    n_known = known.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_known"))
+    asked = (
+        responses.join(fan, "table_name", "left_semi").filter(F.col("parent_id").isNotNull())
+        .groupBy(job_key().alias("job_uid"), "table_name", "parent_id")
+        .agg(F.max(F.col("ok").cast("int")).alias("ok"))
+    )
+    flagged = asked.join(known.withColumn("_known", F.lit(1)), ["table_name", "parent_id"], "left")
+    per_job = flagged.groupBy("job_uid", "table_name").agg(
+        F.count(F.lit(1)).alias("n_requested"),
+        F.count(F.when(F.col("ok") == 1, 1)).alias("n_ok"),
+        F.count(F.when(F.col("ok") == 0, 1)).alias("n_failed"),
+        F.count(F.col("_known")).alias("n_requested_known"),
+    )
+    out = per_job.join(n_known, "table_name", "left").withColumn("n_known", F.coalesce("n_known", F.lit(0)))
+    return out.select(
+        "job_uid", "table_name", "n_known", "n_requested", "n_ok", "n_failed",
+        (F.col("n_known") - F.col("n_requested_known")).alias("n_pending"),
+    )
+
+
+def fetch_backlog_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fan-out backfills each job left incomplete: keys requested, fetched, failed and pending."""
+    t = job_context(spark, data_dir, "fetch_backlog_by_job").tables
+    return fetch_backlog_by_job_from(t.api_sources, t.stored_packages, t.api_responses)
