@@ -33,6 +33,21 @@ FACT_BUCKETS = 16
 TOUCHED_PRUNE_LIMIT = 1000
 
 
+# Keyed state (the copies of every response ever seen) lives in RocksDB on local disk, not on the heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a state store already.
+
+    Counting late rows exactly and copies once means remembering every
+    response key without a watermark; that state grows with the input.
+    """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a streaming write that processes all available input, then stops."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -101,6 +116,7 @@ def write_complete(result: DataFrame, out: str, checkpoint: str) -> None:
 def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fetch health per source in ten-minute windows of end time, late responses included."""
     ctx = job_context(spark, data_dir, "stream_fetch_health", out_dir)
+    use_disk_state(spark)
     write_complete(fetch_health(read_stream(spark, data_dir, "api_responses")), ctx.path("fetch_health"), ctx.path("checkpoint"))
     return spark.read.parquet(ctx.path("fetch_health"))
 
@@ -108,6 +124,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_job_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-job fetch progress while responses stream in."""
     ctx = job_context(spark, data_dir, "stream_job_progress", out_dir)
+    use_disk_state(spark)
     write_complete(job_progress(read_stream(spark, data_dir, "api_responses")), ctx.path("job_progress"), ctx.path("checkpoint"))
     return spark.read.parquet(ctx.path("job_progress"))
 
