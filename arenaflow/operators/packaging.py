@@ -23,9 +23,9 @@ from arenaflow.functions.time import ntz_text
 from arenaflow.operators.broadcast import bounded_broadcast
 from arenaflow.operators.jobs import job_ids
 from arenaflow.operators.ordering import exclusive_running_sum
-from arenaflow.operators.records import ID_FIELD, explode_body, fanout_tables, record_count
+from arenaflow.operators.records import ID_FIELD, explode_body, fanout_tables, record_count_text
 from arenaflow.session import materialize
-from arenaflow.sources.responses import batches, job_key, latest_ok_per_url
+from arenaflow.sources.responses import batches, latest_ok_per_url
 
 BATCH = ["job_key", "table_name"]
 # Responses per run up to which the per-response offsets join as a broadcast.
@@ -54,7 +54,7 @@ def counted_responses(responses: DataFrame) -> DataFrame:
     response, and is joined back as a broadcast when its size allows.
     """
     winners = latest_ok_per_url(responses)
-    counted = materialize(winners.withColumn("n", record_count(J.parse(F.col("body")))))
+    counted = materialize(winners.withColumn("n", record_count_text(F.col("body"))))
     counts = counted.select(*BATCH, "url", "parent_id", "n")
     offsets = exclusive_running_sum(counts, BATCH, ["parent_id", "url"], "n", "offset")
     offsets = bounded_broadcast(offsets.select(*BATCH, "url", "offset"), OFFSET_BROADCAST_ROWS)

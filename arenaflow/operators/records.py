@@ -19,8 +19,16 @@ def record_elements(value: Column) -> Column:
     return F.when(arr.isNotNull(), arr).when(J.is_object(value), F.array(value))
 
 
-def record_count(value: Column) -> Column:
-    return F.coalesce(F.size(record_elements(value)), F.lit(0)).cast("bigint")
+def record_count_text(text: Column) -> Column:
+    """Records JSON text gives: an array's length, 1 for an object, else 0.
+
+    ``json_array_length`` counts the elements while scanning the text, without
+    building a VARIANT of the whole array; only text that is not an array is
+    parsed, to see whether it is an object. Both accept and reject the same
+    texts as :func:`arenaflow.functions.json.parse`.
+    """
+    n = F.json_array_length(text)
+    return F.when(n.isNotNull(), n).when(J.is_object(J.parse(text)), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
 def body_shape(ok: Column, body: Column) -> Column:
