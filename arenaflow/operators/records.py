@@ -32,13 +32,17 @@ def record_count_text(text: Column) -> Column:
 
 
 def body_shape(ok: Column, body: Column) -> Column:
-    """Why a response gives no usable records, or NULL when its body is an array or object."""
+    """Why a response gives no usable records, or NULL when its body is an array or object.
+
+    Array bodies, the large ones, are recognised by ``json_array_length``
+    without building a VARIANT; only the others are parsed.
+    """
     v = J.parse(body)
-    usable = J.as_array(v).isNotNull() | J.is_object(v)
     return (
         F.when(~ok, F.lit("fetch_failed"))
+        .when(F.json_array_length(body).isNotNull(), F.lit(None).cast("string"))
         .when(v.isNull(), F.lit("bad_json"))
-        .when(~usable, F.lit("bad_shape"))
+        .when(~J.is_object(v), F.lit("bad_shape"))
     )
 
 
@@ -79,20 +83,20 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     """Responses that give no records, with the reason and the last attempt's status.
 
     An empty JSON array is a valid answer with no records and is not listed.
+    Copies of a response classify alike, so every row is classified where it
+    is read and only the few rejects are deduplicated: no body crosses a
+    shuffle.
     """
-    distinct = distinct_responses(responses)
     last_status = F.element_at(F.col("attempts"), -1).getField("status")
-    return (
-        distinct.select(
-            "job_uid",
-            "url",
-            "start_time",
-            "table_name",
-            body_shape(F.col("ok"), F.col("body")).alias("reason"),
-            F.when(F.size("attempts") > 0, last_status).alias("last_status"),
-        )
-        .filter(F.col("reason").isNotNull())
+    classified = responses.select(
+        "job_uid",
+        "url",
+        "start_time",
+        "table_name",
+        body_shape(F.col("ok"), F.col("body")).alias("reason"),
+        F.when(F.size("attempts") > 0, last_status).alias("last_status"),
     )
+    return distinct_responses(classified.filter(F.col("reason").isNotNull()))
 
 
 def fanout_tables(sources: DataFrame) -> DataFrame:
