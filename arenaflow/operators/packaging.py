@@ -44,6 +44,12 @@ def packages_needed(n: Column, size: int) -> Column:
     return ((n + F.lit(size - 1)) / F.lit(size)).cast("bigint")
 
 
+def response_counts(responses: DataFrame, keep_body: bool = False) -> DataFrame:
+    """The responses that count, each with its record count ``n`` (and its body with ``keep_body``)."""
+    winners = latest_ok_per_url(responses).withColumn("n", record_count_text(F.col("body")))
+    return winners if keep_body else winners.drop("body")
+
+
 def counted_responses(responses: DataFrame) -> DataFrame:
     """The responses that count, each with its record count ``n`` and first ordinal ``offset``.
 
@@ -53,8 +59,7 @@ def counted_responses(responses: DataFrame) -> DataFrame:
     response's first ordinal runs on a body-free table with one row per
     response, and is joined back as a broadcast when its size allows.
     """
-    winners = latest_ok_per_url(responses)
-    counted = materialize(winners.withColumn("n", record_count_text(F.col("body"))))
+    counted = materialize(response_counts(responses, keep_body=True))
     counts = counted.select(*BATCH, "url", "parent_id", "n")
     offsets = exclusive_running_sum(counts, BATCH, ["parent_id", "url"], "n", "offset")
     offsets = bounded_broadcast(offsets.select(*BATCH, "url", "offset"), OFFSET_BROADCAST_ROWS)
@@ -68,7 +73,10 @@ def numbered_records(counted: DataFrame) -> DataFrame:
 
 
 def batch_sizes(responses: DataFrame, counted: DataFrame) -> DataFrame:
-    """Records per batch for every batch with at least one response row (0 when none count)."""
+    """Records per batch for every batch with at least one response row (0 when none count).
+
+    ``counted`` is :func:`response_counts` or :func:`counted_responses`.
+    """
     per_batch = counted.groupBy(*BATCH).agg(F.sum("n").alias("data_length"))
     return (
         batches(responses)
@@ -79,7 +87,7 @@ def batch_sizes(responses: DataFrame, counted: DataFrame) -> DataFrame:
 
 def count_packages(responses: DataFrame, size: int) -> DataFrame:
     size = check_size(size)
-    return batch_sizes(responses, counted_responses(responses)).select(
+    return batch_sizes(responses, response_counts(responses)).select(
         F.col("job_key").alias("job_uid"),
         "table_name",
         "data_length",
