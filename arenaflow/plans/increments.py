@@ -12,7 +12,7 @@ from arenaflow.functions import json as J
 from arenaflow.operators.keys import upsert_by_key
 from arenaflow.plans.common import job_context
 from arenaflow.plans.loads import load_source
-from arenaflow.plans.refresh import WAREHOUSE_TABLES, initial_warehouse, warehouse
+from arenaflow.plans.refresh import WAREHOUSE_TABLES, warehouse, written_initial_warehouse
 from arenaflow.session import write_table
 from arenaflow.specs import LOADS, WAREHOUSE_KEYS
 
@@ -90,7 +90,7 @@ def change_counts(before: DataFrame, after: DataFrame, key: list[str], name: str
 def refresh_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per warehouse table: keys inserted, removed, updated and unchanged by the refresh."""
     ctx = job_context(spark, data_dir, "refresh_change_summary")
-    before = initial_warehouse(ctx.tables.stored_packages)
+    before = written_initial_warehouse(ctx)
     after = warehouse(spark, data_dir)
     out = None
     for name in WAREHOUSE_TABLES:

@@ -134,6 +134,16 @@ def warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{out}/warehouse/{name}") for name in WAREHOUSE_TABLES}
 
 
+def written_initial_warehouse(ctx: JobContext) -> dict[str, DataFrame]:
+    """:func:`initial_warehouse` of the job's stored packages, each table written once under the job's folder.
+
+    Reports that use a table several times (with different columns) then read
+    it instead of parsing its packages again for every use.
+    """
+    tables = initial_warehouse(ctx.tables.stored_packages)
+    return {name: write_table(df, ctx.path(f"initial_warehouse/{name}")) for name, df in tables.items()}
+
+
 def initial_warehouse(store: DataFrame) -> dict[str, DataFrame]:
     """Each warehouse table as its load job builds it from the given store alone."""
     tables = {LOADS[s].table: load_source(store, s) for s in LOADS if LOADS[s].table != "heroes_dict"}
