@@ -16,7 +16,7 @@ from arenaflow.operators.keys import combine_feeds, latest_per_key, non_null_key
 from arenaflow.operators.mapping import typed_columns
 from arenaflow.operators.store import ordered_records
 from arenaflow.plans.common import job_context
-from arenaflow.session import write_table
+from arenaflow.session import materialize, write_table
 from arenaflow.specs import HEROES_DICT_COLUMNS, LOADS, SourceLoad
 
 
@@ -28,13 +28,6 @@ def typed_source_records(store: DataFrame, source: str, tz: str = "UTC", spec: S
     return recs.select(*typed_columns(F.col("rec"), spec, tz), "_order")
 
 
-def rejected_records(store: DataFrame, source: str, tz: str = "UTC") -> DataFrame:
-    """Object records of ``source`` whose key converts to NULL."""
-    spec = LOADS[source]
-    typed = typed_source_records(store, source, tz)
-    return typed.filter(~non_null_keys(typed, list(spec.key)))
-
-
 def load_source(store: DataFrame, source: str, tz: str = "UTC", key: tuple[str, ...] | None = None,
                 spec: SourceLoad | None = None) -> DataFrame:
     """The warehouse rows ``source`` gives: one per key, the last record in load order winning whole.
@@ -43,8 +36,12 @@ def load_source(store: DataFrame, source: str, tz: str = "UTC", key: tuple[str,
     the one the declarative field mapping gives.
     """
     spec = spec or LOADS[source]
+    return latest_rows(typed_source_records(store, source, tz, spec), spec, key)
+
+
+def latest_rows(typed: DataFrame, spec: SourceLoad, key: tuple[str, ...] | None = None) -> DataFrame:
+    """From typed records with ``_order``: one row per non-NULL key, the last in load order."""
     key_cols = list(key or spec.key)
-    typed = typed_source_records(store, source, tz, spec)
     keyed = typed.filter(non_null_keys(typed, key_cols))
     values = [c for c in spec.columns if c not in key_cols]
     return latest_per_key(keyed, key_cols, "_order", values).select(*spec.columns)
@@ -55,9 +52,18 @@ def load_heroes_dict_from(store: DataFrame) -> DataFrame:
     return combine_feeds(load_source(store, "heroes"), load_source(store, "hero_stats"), ["hero_id"], HEROES_DICT_COLUMNS)
 
 
-def _load_job(spark: SparkSession, data_dir: str, source: str, table: str, out_dir: str | None, **kw) -> DataFrame:
+def _load_job(spark: SparkSession, data_dir: str, source: str, table: str, out_dir: str | None,
+              tz: str = "UTC", key: tuple[str, ...] | None = None) -> DataFrame:
+    """Write ``table`` from the stored packages of ``source``, and its keyless records to ``<table>_rejects``.
+
+    The records are converted once into compact typed rows and materialized;
+    the table and the rejects both start from them.
+    """
     ctx = job_context(spark, data_dir, f"load_{table}", out_dir)
-    return write_table(load_source(ctx.tables.stored_packages, source, **kw), ctx.path(table))
+    spec = LOADS[source]
+    typed = materialize(typed_source_records(ctx.tables.stored_packages, source, tz, spec))
+    write_table(typed.filter(~non_null_keys(typed, list(key or spec.key))).drop("_order"), ctx.path(f"{table}_rejects"))
+    return write_table(latest_rows(typed, spec, key), ctx.path(table))
 
 
 def load_teams_dict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,9 +28,12 @@ def fetch_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.attempt_logs(job_context(spark, data_dir, "fetch_attempt_log").tables.api_responses)
 
 
-def explode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of every successful response, in body order."""
-    return R.explode_records(job_context(spark, data_dir, "explode_records").tables.api_responses)
+def explode_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records of every successful response, in body order; unusable bodies are written aside as rejects."""
+    ctx = job_context(spark, data_dir, "explode_records", out_dir)
+    unusable = R.rejected_responses(ctx.tables.api_responses).filter(F.col("reason") != "fetch_failed")
+    write_table(unusable, ctx.path("rejects"))
+    return R.explode_records(ctx.tables.api_responses)
 
 
 def unpack_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

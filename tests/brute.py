@@ -85,6 +85,20 @@ def _null_first(v):
     return (0,) if v is None else (1, v)
 
 
+def keyless(data_dir: str, source: str, fields: list[tuple[str, str, str]], key: list[str]) -> int:
+    """Number of object records of ``source`` whose key converts to NULL."""
+    by_target = {t: (s, k) for t, s, k in fields}
+    n = 0
+    for p in rows(data_dir, "stored_packages"):
+        if p["table_name"] != source:
+            continue
+        arr, ok = loads(p["package"])
+        if ok and isinstance(arr, list):
+            n += sum(1 for r in arr if isinstance(r, dict)
+                     and any(CONVERT[by_target[k][1]](r.get(by_target[k][0])) is None for k in key))
+    return n
+
+
 def load(data_dir: str, source: str, fields: list[tuple[str, str, str]], key: list[str]) -> dict[tuple, dict]:
     """Last record per key in load order; fields are (target, source_field, kind)."""
     recs = []

@@ -75,3 +75,14 @@ def test_heroes_dict_feeds_commute(spark, sf001, scratch_dir):
     combined = loads.load_heroes_dict(spark, sf001, out_dir=scratch_dir)
     rows = lambda df: sorted(tuple(r) for r in df.select(*HEROES_DICT_COLUMNS).collect())
     assert rows(a) == rows(b) == rows(combined)
+
+
+@pytest.mark.parametrize("source", sorted(JOBS))
+def test_load_sets_keyless_records_aside(spark, odd, source, scratch_dir):
+    spec = LOADS[source]
+    fields = [(f.target, f.source, f.kind) for f in spec.fields]
+    JOBS[source](spark, odd, out_dir=scratch_dir)
+    table = spec.table if source not in ("heroes", "hero_stats") else {"heroes": "heroes_dict_heroes",
+                                                                      "hero_stats": "heroes_dict_stats"}[source]
+    rejects = spark.read.parquet(f"{scratch_dir}/{table}_rejects")
+    assert rejects.count() == brute.keyless(odd, source, fields, list(spec.key))
