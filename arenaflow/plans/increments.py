@@ -16,9 +16,6 @@ from arenaflow.plans.refresh import WAREHOUSE_TABLES, warehouse, written_initial
 from arenaflow.session import write_table
 from arenaflow.specs import LOADS, WAREHOUSE_KEYS
 
-DEFAULT_MARK = _dt.datetime(2026, 6, 1)
-
-
 def _stamp(ts: _dt.datetime) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
@@ -43,21 +40,21 @@ def apply_increment(existing: DataFrame, store: DataFrame, source: str, mark: _d
     return upsert_by_key(existing.select(*spec.columns), incoming, list(spec.key)).select(*spec.columns)
 
 
-def incremental_load_pro_matches(spark: SparkSession, data_dir: str, mark: _dt.datetime = DEFAULT_MARK,
-                                 out_dir: str | None = None) -> DataFrame:
-    """Load into pro_matches_fact only packages stored at or after the previous run's mark.
+def incremental_load(spark: SparkSession, data_dir: str, existing: DataFrame, mark: _dt.datetime,
+                     source: str = "pro_matches", out_dir: str | None = None) -> DataFrame:
+    """Apply the packages of ``source`` stored at or after the previous run's ``mark`` over ``existing``.
 
-    The previous run's table is rebuilt from the packages before the mark.
-    The new high-water mark (the latest load date read) is recorded next to
-    the table.
+    Only those packages are read (the mark filter reaches the scan). The
+    merged table is written to a new location, never over ``existing``, and
+    the new high-water mark (the latest load date read, or ``mark`` when
+    nothing newer was stored) is recorded next to it as one JSON line.
     """
-    ctx = job_context(spark, data_dir, "incremental_load_pro_matches", out_dir)
+    ctx = job_context(spark, data_dir, f"incremental_load_{source}", out_dir)
     store = ctx.tables.stored_packages
-    previous = write_table(load_source(packages_before(store, mark), "pro_matches"), ctx.path("pro_matches_fact_previous"))
-    table = write_table(apply_increment(previous, store, "pro_matches", mark), ctx.path("pro_matches_fact"))
-    latest = packages_since(store.filter(F.col("table_name") == "pro_matches"), mark).agg(F.max("load_date")).first()[0]
+    table = write_table(apply_increment(existing, store, source, mark), ctx.path(LOADS[source].table))
+    latest = packages_since(store.filter(F.col("table_name") == source), mark).agg(F.max("load_date")).first()[0]
     new_mark = (latest or mark).strftime("%Y-%m-%d %H:%M:%S")
-    spark.createDataFrame([(json.dumps({"source": "pro_matches", "high_water_mark": new_mark}),)], "value string").coalesce(
+    spark.createDataFrame([(json.dumps({"source": source, "high_water_mark": new_mark}),)], "value string").coalesce(
         1
     ).write.mode("overwrite").text(ctx.path("high_water_mark"))
     return table

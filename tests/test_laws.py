@@ -293,3 +293,21 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     # 02:30 on 2026-03-29 falls in Berlin's spring-forward gap; as wall-clock text it must read unchanged.
     assert row["read"] == "2026-03-29 02:30:00"
     assert row["utc"] == "2026-03-29 01:30:00" and row["berlin"] == "2026-03-29 03:30:00"
+
+
+@pytest.mark.parametrize("mark", [dt.datetime(2026, 6, 1), dt.datetime(2026, 3, 15)])
+def test_incremental_load_equals_a_full_load(spark, odd, scratch_dir, mark):
+    from arenaflow.plans.increments import incremental_load, packages_before
+    from arenaflow.plans.loads import load_source
+    from arenaflow.specs import LOADS
+
+    store = read_table(spark, odd, "stored_packages")
+    previous = write_table(load_source(packages_before(store, mark), "pro_matches"), f"{scratch_dir}/previous")
+    got = incremental_load(spark, odd, previous, mark, out_dir=f"{scratch_dir}/run")
+    cols = LOADS["pro_matches"].columns
+    assert _rows(got, cols) == _rows(load_source(store, "pro_matches"), cols)
+    recorded = json.loads(spark.read.text(f"{scratch_dir}/run/high_water_mark").first()["value"])
+    latest = store.filter((F.col("table_name") == "pro_matches") & (F.col("load_date") >= F.lit(mark))).agg(
+        F.max("load_date")
+    ).first()[0]
+    assert recorded == {"source": "pro_matches", "high_water_mark": (latest or mark).strftime("%Y-%m-%d %H:%M:%S")}
