@@ -27,8 +27,9 @@ from arenaflow.specs import LOADS
 from arenaflow.streaming.sources import read_stream
 
 WINDOW = "10 minutes"
-# Buckets of the streamed pro_matches_fact: a micro-batch rewrites only the buckets its keys fall in.
-FACT_BUCKETS = 16
+# Width of the key ranges the streamed pro_matches_fact is bucketed by: a micro-batch rewrites only the
+# buckets its keys fall in. Match ids grow over time, so fresh packages touch the newest ranges only.
+FACT_BUCKET_WIDTH = 100_000_000
 # Batches one micro-batch may touch and still have their folders picked by name; beyond, a semi-join.
 TOUCHED_PRUNE_LIMIT = 1000
 
@@ -189,9 +190,10 @@ def upsert_stream(packages: DataFrame, out: str, checkpoint: str, fallback_check
 
     The table keeps each row's load order; an incoming record replaces a row
     only when it comes later in load order, whatever the arrival order. The
-    table is bucketed by key and a micro-batch rewrites only the buckets it
-    touches, after checkpointing the merged rows so the write never reads its
-    own output.
+    table is bucketed by ranges of its first key column (ids that grow over
+    time), so a bucket holds a bounded key range and a micro-batch of recent
+    packages rewrites only the newest buckets, after checkpointing the merged
+    rows so the write never reads its own output.
     """
     spec = LOADS[source]
     key = list(spec.key)
@@ -206,7 +208,7 @@ def upsert_stream(packages: DataFrame, out: str, checkpoint: str, fallback_check
         typed = recs.select(*typed_columns(F.col("rec"), spec), "_order")
         keyed = typed.filter(non_null_keys(typed, key))
         incoming = latest_per_key(keyed, key, "_order", [*values, "_order"])
-        incoming = incoming.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(FACT_BUCKETS)))
+        incoming = incoming.withColumn("bucket", F.floor(F.col(key[0]) / F.lit(FACT_BUCKET_WIDTH)).cast("bigint"))
         try:
             current = spark.read.parquet(table)
             touched = incoming.select("bucket").distinct()
