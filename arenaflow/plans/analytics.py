@@ -126,8 +126,13 @@ def draft_entries(matches: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def hero_pick_ban_rates_from(matches: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Picks and bans per hero, with rates over the drafted matches.
+
+    The number of drafts is a one-row aggregate joined to every hero row as a
+    broadcast, so nothing is read back to the driver.
+    """
     drafts = F.size(J.as_array(J.parse(F.col("picks_bans"))))
-    n_drafts = matches.agg(F.count(F.when(drafts > 0, 1))).first()[0]
+    n_drafts = matches.agg(F.count(F.when(drafts > 0, 1)).alias("n_drafts")).withColumn("_one", F.lit(1))
     entries = draft_entries(matches, ["match_id"]).filter(F.col("hero_id").isNotNull() & F.col("is_pick").isNotNull())
     per_match = entries.groupBy("hero_id", "match_id").agg(
         F.count(F.when(F.col("is_pick"), 1)).alias("p"), F.count(F.when(~F.col("is_pick"), 1)).alias("b")
@@ -135,8 +140,11 @@ def hero_pick_ban_rates_from(matches: DataFrame, heroes: DataFrame) -> DataFrame
     per_hero = per_match.groupBy("hero_id").agg(
         F.sum("p").alias("picks"), F.sum("b").alias("bans"), F.count(F.lit(1)).alias("matches_seen")
     )
-    out = per_hero.join(heroes.select("hero_id", "localized_name"), "hero_id", "left")
-    n = F.lit(n_drafts).cast("double")
+    out = (
+        per_hero.withColumn("_one", F.lit(1)).join(F.broadcast(n_drafts), "_one")
+        .join(heroes.select("hero_id", "localized_name"), "hero_id", "left")
+    )
+    n = F.col("n_drafts").cast("double")
     return out.select(
         "hero_id", "localized_name", F.col("picks").cast("bigint").alias("picks"), F.col("bans").cast("bigint").alias("bans"),
         "matches_seen",
