@@ -154,14 +154,15 @@ def new_jobs(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Announced jobs the registry does not hold, each with a new id above every registered id.
 
     Ids are the largest registered id plus the rank of the uid, computed with
-    a distributed rank, so no single task sees all new jobs.
+    a distributed rank, so no single task sees all new jobs. The largest id
+    is a one-row aggregate joined as a broadcast.
     """
     known = registry.filter(F.col("uid").isNotNull()).select(job_key("uid").alias("job_key"))
     fresh = announced_jobs(lines).join(known, "job_key", "left_anti").withColumn("_all", F.lit(0))
-    top = registry.agg(F.max("id")).first()[0] or 0
-    ranked = dense_rank_by_order(fresh, ["_all"], ["job_key"], "_rank")
+    top = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).withColumn("_all", F.lit(0))
+    ranked = dense_rank_by_order(fresh, ["_all"], ["job_key"], "_rank").join(F.broadcast(top), "_all")
     return ranked.select(
-        F.col("job_key").alias("uid"), (F.lit(top) + F.col("_rank")).cast("bigint").alias("id"), "load_date"
+        F.col("job_key").alias("uid"), (F.col("_top") + F.col("_rank")).cast("bigint").alias("id"), "load_date"
     )
 
 
