@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from arenaflow.llm.shared_files import new_file, new_shared_dir, open_folder
 from arenaflow.llm.words import slices
-from arenaflow.session import materialize
+from arenaflow.session import materialize, shuffle_partitions
 
 LENGTH = 2048
 #: Sequences in a record batch.
@@ -197,7 +197,8 @@ def read_token_files(files: DataFrame, doc_kind: str = "bigint") -> DataFrame:
                             "n_tokens": part.column("n_tokens"), "ids_crc32": pa.array(sums, pa.int64()),
                         })
 
-    return files.select("address", "start").repartition(F.col("address")).mapInArrow(
+    # One row stands for a whole file, so partitions must not be merged by size.
+    return files.select("address", "start").repartition(shuffle_partitions(files.sparkSession), "address").mapInArrow(
         read, f"doc_id {doc_kind}, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
 

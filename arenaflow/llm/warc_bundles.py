@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.llm.shared_files import new_file, new_shared_dir, open_folder
 from arenaflow.llm.words import slices
-from arenaflow.session import materialize
+from arenaflow.session import materialize, shuffle_partitions
 
 #: Uncompressed bytes after which a new frame, or a new bundle, begins.
 FRAME_BYTES = 1 << 20
@@ -189,7 +189,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
                 batch.column("page_id"), pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])
             ], names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    in_order = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "at")
+    # The index is small beside what it points to, so its partitions must not be merged by size.
+    in_order = index.repartition(shuffle_partitions(index.sparkSession), "bundle", "frame").sortWithinPartitions("bundle", "frame", "at")
     found = in_order.mapInArrow(read, f"page_id {kind}, payload_bytes bigint, payload_digest string, record_type string, refers_to string")
     return found.withColumn("refers_to", F.col("refers_to").cast(kind))
 
