@@ -23,9 +23,24 @@ NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def is_whole(text: Column | str) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    Spark's parsers stop after the first value. Put into an array and into an
+    object, text that goes on behind it gives several values or none.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(one & F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull(), F.lit(False))
+
+
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; NULL for text that is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL for text that is not one JSON value."""
+    return F.when(is_whole(text), F.try_parse_json(text))
+
+
+def array_length(text: Column | str) -> Column:
+    """Elements of a JSON array's text; NULL for any other text."""
+    return F.when(is_whole(text), F.json_array_length(text))
 
 
 def path(name: str) -> str:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds beyond year 9999 cannot be represented and become NULL.
-_MAX_SECONDS = 253402300799
+# The first second of year 1 and the last of year 9999; others become NULL.
+_FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
 
 
 def epoch_to_ntz(seconds: Column, tz: str = "UTC") -> Column:
@@ -15,7 +15,7 @@ def epoch_to_ntz(seconds: Column, tz: str = "UTC") -> Column:
     Arithmetic on a zone-less timestamp keeps the session zone out of it;
     ``convert_timezone`` applies the target zone's daylight-saving rules.
     """
-    safe = F.when(F.abs(seconds) <= _MAX_SECONDS, seconds)
+    safe = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
     utc = F.timestamp_add("SECOND", safe, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     if tz.upper() == "UTC":
         return utc

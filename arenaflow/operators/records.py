@@ -27,7 +27,7 @@ def record_count_text(text: Column) -> Column:
     parsed, to see whether it is an object. Both accept and reject the same
     texts as :func:`arenaflow.functions.json.parse`.
     """
-    n = F.json_array_length(text)
+    n = J.array_length(text)
     return F.when(n.isNotNull(), n).when(J.is_object(J.parse(text)), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
@@ -40,7 +40,7 @@ def body_shape(ok: Column, body: Column) -> Column:
     v = J.parse(body)
     return (
         F.when(~ok, F.lit("fetch_failed"))
-        .when(F.json_array_length(body).isNotNull(), F.lit(None).cast("string"))
+        .when(J.array_length(body).isNotNull(), F.lit(None).cast("string"))
         .when(v.isNull(), F.lit("bad_json"))
         .when(~J.is_object(v), F.lit("bad_shape"))
     )

@@ -53,7 +53,7 @@ def stored_package_records(store: DataFrame) -> DataFrame:
     """
     sizes = store.select(
         "uid", "table_name", "load_date", "job_id", "package_number",
-        F.json_array_length("package").cast("bigint").alias("n"),
+        J.array_length("package").cast("bigint").alias("n"),
     ).filter(F.col("n").isNotNull())
     firsts = exclusive_running_sum(
         sizes, ["table_name"], ["load_date", "job_id", "package_number", "uid"], "n", "_before"

@@ -166,7 +166,7 @@ def extract_line_packages(lines: DataFrame, jobs: DataFrame) -> tuple[DataFrame,
     ids = job_ids(jobs)
     packages = grouped.join(ids, F.lower(F.trim(grouped["job_uid"])) == ids["job_key"], "left").select(
         "seq", "package_number", "table_name", "job_id",
-        ((F.col("n") + F.col("size") - 1) / F.col("size")).cast("bigint").alias("packages_total"),
+        F.expr("(n - 1) div size + 1").alias("packages_total"),
         F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["text"]), ","), F.lit("]")).alias("package"),
     )
     return packages, rejects

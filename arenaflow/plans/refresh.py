@@ -110,7 +110,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = refresh_into(ctx, now)
     if now == REFRESH_NOW:
         with _LOCK:
-            _WAREHOUSES.setdefault((spark.sparkContext.applicationId, data_dir), ctx.out_dir)
+            _WAREHOUSES[spark.sparkContext.applicationId, data_dir] = ctx.out_dir
     return table_counts(tables)
 
 
