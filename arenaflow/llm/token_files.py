@@ -12,6 +12,7 @@ second Arrow file says where its documents start.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import zlib
@@ -40,6 +41,11 @@ _SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Pieces of a text split at its spaces, lines starting with their line feed, that need the pattern above instead.
 _ODD = re.compile(f"\n?+(?:[{_SPACE}]|$)")
+#: Marks that always end a token of letters.
+_MARKS = "!#$%&*+,-./:;=?@|)]}"
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the n-th other byte as character 256 + n.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: b if b in _PRINTED else 256 + sum(x not in _PRINTED for x in range(b)) for b in range(256)}
 #: About 200 MB.
 _REMEMBERED = 1_000_000
 
@@ -55,26 +61,44 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.ids: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str], texts: list[str]) -> None:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.ids[piece] = np.array(found.ids, self.kind).tobytes()
+        self.marks: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a space and letters, which are one unit to the tokenizer's model."""
+        written = f" {word}".encode().decode("latin-1").translate(_BYTES)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(written)], self.kind).tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces: each word once, and the marks behind it apart, which are tokens of their own."""
+        if len(self.ids) + 2 * len(pieces) > _REMEMBERED:  # frequent pieces come first
+            self.ids = dict(itertools.islice(self.ids.items(), _REMEMBERED // 2))
+        words = {piece: word if (word := piece.rstrip(_MARKS))[-1:].isalpha() else piece for piece in pieces}
+        new = list(set(words.values()).difference(self.ids))
+        letters = [word for word in new if word.isalpha()]
+        self.ids.update(zip(letters, map(self._word, letters)))
+        new = [word for word in new if word not in self.ids]
+        self.ids.update(zip(new, self._ids([word if word[0] == "\n" else f" {word}" for word in new])))
+        for piece, word in words.items():
+            if piece != word:
+                marks = piece[len(word):]
+                if marks not in self.marks:
+                    if len(self.marks) > _REMEMBERED // 10:
+                        self.marks.clear()
+                    self.marks[marks] = self._ids([marks])[0]
+                self.ids[piece] = self.ids[word] + self.marks[marks]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian numbers of ``kind``."""
         first, *rest = text.replace("\n", " \n").split(" ")
         new = set(rest).difference(self.ids)
         if _ODD.match(first) or any(map(_ODD.match, new)):
-            pieces = _PIECE.findall(text)
-            found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return np.array([i for piece in found for i in piece.ids], self.kind).tobytes()
-        if len(self.ids) + len(new) > _REMEMBERED:
-            self.ids.clear()
-            new = set(rest)
+            return b"".join(self._ids(_PIECE.findall(text)))
         if new:
-            self._learn(list(new), [piece if piece[0] == "\n" else f" {piece}" for piece in new])
-        start = self.tokenizer.encode(first, add_special_tokens=False).ids
-        return np.array(start, self.kind).tobytes() + b"".join(map(self.ids.__getitem__, rest))
+            self._learn(set(rest) if len(self.ids) + 2 * len(new) > _REMEMBERED else new)
+        return self._ids([first])[0] + b"".join(map(self.ids.__getitem__, rest))
 
 
 @functools.cache
@@ -159,7 +183,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
             out.close()
             yield done()
 
-    line = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    line = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = materialize(line.mapInArrow(write, _FILES))
     before = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("address", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"), "n_docs", "n_tokens")
