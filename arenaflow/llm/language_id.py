@@ -41,7 +41,7 @@ class LanguageModel:
 
 
 def _log_frequency(counts: dict[str, np.ndarray], n: int) -> tuple[dict[str, int], np.ndarray]:
-    table = np.array(list(counts.values()), float).reshape(-1, n) + 0.5
+    table = np.array(list(counts.values()), float).reshape(len(counts), n) + 0.5
     return {key: i for i, key in enumerate(counts)}, np.log(table / table.sum(axis=0, keepdims=True)).astype(np.float32)
 
 
