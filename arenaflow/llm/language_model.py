@@ -123,7 +123,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     counts = word_counts(training)
     vocabulary = vocabulary_of(counts)
     model = fit(training, vocabulary)
-    rare = (vocabulary.tokens - vocabulary.counts.sum() + 0.5 * (vocabulary.distinct - len(vocabulary.counts) + 1))
+    rare = max(0.5, vocabulary.tokens - vocabulary.counts.sum() + 0.5 * (vocabulary.distinct - len(vocabulary.counts) + 1))
     rare_share = math.log10(rare / (vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
