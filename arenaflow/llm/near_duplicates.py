@@ -6,11 +6,13 @@ keys of 32 bands, and the low four bits of every minimum are packed into a
 64-byte signature.
 
 Documents with the same set are one class, and only a class's first document
-goes on. Within a band's bucket every document is compared with the first one;
-documents still in different components are then compared across components.
-So a bucket of n alike documents costs n pairs. A pair goes through two
-filters: the similarity estimated from the signatures, corrected for bits that
-agree by chance, and then the full sets.
+goes on. Within a band's bucket every document is compared with the first one,
+so a bucket of n alike documents costs n pairs. Documents of a bucket that are
+then still in different components are compared when they share one of their
+rarest shingles. Sets similar enough always do, while documents that have only
+a common passage or template do not, so many of these in one bucket make few
+pairs. A pair goes through two filters: the similarity estimated from the
+signatures, corrected for bits that agree by chance, and then the full sets.
 
 At similarity 0.75, a pair shares no bucket with a probability of 5e-6, and is
 estimated five standard deviations too low with one of 3e-7.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenaflow.llm.words import hashed_words, mix, run_starts, runs, slices
@@ -106,6 +108,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "shingles"):
+        sets = [np.frombuffer(v.as_buffer(), np.int64) for v in part.column("shingles")]
+        owners = np.repeat(np.arange(len(sets)), [len(v) for v in sets])
+        yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(owners)), "shingle": pa.array(np.concatenate(sets))})
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures let their sets be similar enough."""
     for batch in batches:
@@ -142,6 +151,34 @@ def _links(pairs: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(full.mapInArrow(_linked, schema))
 
 
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of ``nodes`` (``doc_id, n_shingles, component``) of different components that may be similar enough.
+
+    Each set is put in order of how many sets hold a shingle. The first shingle
+    that two similar sets share then lies near the start of both, as all that
+    they share follows it: within the first seventh of two sets of one size,
+    and within the first quarter of a set larger than the other.
+    """
+    kind = dict(nodes.dtypes)["doc_id"]
+    members = sets.join(nodes.select("doc_id"), "doc_id", "left_semi").mapInArrow(_members, f"doc_id {kind}, shingle bigint")
+    held = members.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
+    from_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("held"), F.desc("shingle")))
+    placed = members.join(held, "shingle").withColumn("from_end", from_end).join(nodes, "doc_id")
+    placed = placed.withColumn("before", F.col("n_shingles") - F.col("from_end"))
+    rare = materialize(
+        placed.filter(f"100 * before <= {100 - THRESHOLD} * n_shingles").select("shingle", "doc_id", "n_shingles", "component", "from_end")
+    )
+    split = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rare = rare.join(split.select("shingle"), "shingle")
+    one, other = (
+        rare.select("shingle", F.col("doc_id").alias(c), F.col("component").alias(f"in_{c}"), F.col("n_shingles").alias(f"n_{c}"), F.col("from_end").alias(f"from_{c}"))
+        for c in "ab"
+    )
+    return one.join(other, "shingle").filter(
+        f"a < b and in_a != in_b and {100 + THRESHOLD} * least(from_a, from_b) >= {THRESHOLD} * (n_a + n_b)"
+    ).select("a", "b")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: one row per row of ``docs`` (``doc_id, text``).
 
@@ -175,10 +212,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     placed = shared.join(reached, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     apart = placed.join(split.select("bucket"), "bucket").filter("doc_id != first")
-    one, other = (apart.select("bucket", F.col("doc_id").alias(c), F.col("component").alias(f"in_{c}"), F.col("n_shingles").alias(f"n_{c}")) for c in "ab")
-    across = one.join(other, "bucket").filter(
-        f"a < b and in_a != in_b and 100 * least(n_a, n_b) >= {THRESHOLD} * greatest(n_a, n_b)"
-    ).select("a", "b")
+    nodes = materialize(apart.select("doc_id", "n_shingles", "component").dropDuplicates(["doc_id"]))
+    across = _sharing_rare_shingles(nodes, sets)
     links = links.unionByName(_links(across, signatures, sets))
 
     joined = connected_components(links)

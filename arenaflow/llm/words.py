@@ -54,7 +54,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         if not batch.num_rows:
             continue
         texts = batch.column(batch.schema.get_field_index(column))
-        lengths = texts.fill_null("").cast(pa.large_string()).cast(pa.large_binary())
+        if not pa.types.is_binary(texts.type):
+            texts = texts.fill_null("").cast(pa.large_string())
+        lengths = texts.cast(pa.large_binary()).fill_null(b"")
         ends = np.frombuffer(lengths.buffers()[1], np.int64, len(lengths) + 1, 8 * lengths.offset)
         group = (ends[1:] - ends[0]) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]

@@ -46,19 +46,40 @@ def _shingles(text: str | None) -> set:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_are_the_linked_documents(docs):
-    sets = {i: _shingles(t) for i, t, *_ in _rows()}
+def _linked(texts: dict) -> tuple[dict, dict]:
+    """Each document's shingles, and the smallest document it is linked with, by comparing all pairs."""
+    sets = {i: _shingles(t) for i, t in texts.items()}
     top = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
                 if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                     top[a] = top[b] = min(top[a], top[b])
+    return sets, top
+
+
+def test_near_duplicates_are_the_linked_documents(docs):
+    sets, top = _linked({i: t for i, t, *_ in _rows()})
     found = near_duplicates.near_duplicate_classes(docs).collect()
     assert len(found) == len(_rows())
     assert all((r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), top[r.doc_id], top[r.doc_id] == r.doc_id) for r in found)
 
 
+def test_copies_are_found_among_many_documents_of_one_template(spark):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(200)]
+    texts = {0: " ".join(template)}
+    for variant in range(25):
+        own = [f"v{rng.randrange(10**6)}" if rng.random() < 0.06 else w for w in template]
+        for copy in range(3):
+            edited = own.copy()
+            edited[rng.randrange(200)] = f"c{copy}"
+            texts[len(texts)] = " ".join(edited[:200 - 10 * copy])
+    sets, top = _linked(texts)
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert len(set(top.values())) > 10 and {r.doc_id: r.component_id for r in found} == top
+
+
 def test_words_of_earlier_passages_are_removed(docs):
     texts = {i: (t or "").encode().split() for i, t, *_ in _rows()}
     windows = lambda words: {tuple(words[k:k + 50]): k for k in range(len(words) - 49)}
