@@ -48,6 +48,8 @@ _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: b if b in _PRINTED else 256 + sum(x not in _PRINTED for x in range(b)) for b in range(256)}
 #: About 200 MB.
 _REMEMBERED = 1_000_000
+#: What a Python worker keeps of these between tasks.
+_KEPT = 250_000
 
 
 class PieceEncoder:
@@ -73,8 +75,8 @@ class PieceEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces: each word once, and the marks behind it apart, which are tokens of their own."""
-        if len(self.ids) + 2 * len(pieces) > _REMEMBERED:  # frequent pieces come first
-            self.ids = dict(itertools.islice(self.ids.items(), _REMEMBERED // 2))
+        if len(self.ids) + 2 * len(pieces) > _REMEMBERED:
+            self.forget(_REMEMBERED // 2)
         words = {piece: word if (word := piece.rstrip(_MARKS))[-1:].isalpha() else piece for piece in pieces}
         new = list(set(words.values()).difference(self.ids))
         letters = [word for word in new if word.isalpha()]
@@ -90,6 +92,11 @@ class PieceEncoder:
                     self.marks[marks] = self._ids([marks])[0]
                 self.ids[piece] = self.ids[word] + self.marks[marks]
 
+    def forget(self, kept: int) -> None:
+        """Keep the first ``kept`` pieces; frequent ones come first."""
+        if len(self.ids) > kept:
+            self.ids = dict(itertools.islice(self.ids.items(), kept))
+
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian numbers of ``kind``."""
         first, *rest = text.replace("\n", " \n").split(" ")
@@ -181,6 +188,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
                 out, number = None, number + 1
         if out:
             out.close()
+            encoder.forget(_KEPT)
             yield done()
 
     line = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
