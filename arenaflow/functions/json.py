@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^-?[0-9]+\z"
 NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# Bytes of text that never give a VARIANT above 128 MiB, which takes a few times the space of its text at most.
+SURELY_READABLE = 16 << 20
+
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -38,9 +41,32 @@ def parse(text: Column | str) -> Column:
     return F.when(is_whole(text), F.try_parse_json(text))
 
 
+def _split(text: Column | str) -> Column:
+    return F.from_json(text, "array<variant>", {"maxStringLen": str(2**31 - 1)})
+
+
+def elements(text: Column | str) -> Column:
+    """Elements of a JSON array's text as ``array<variant>``; NULL for any other text.
+
+    The array is split while it is read, so Spark's limit of 128 MiB for a
+    VARIANT holds for each element, not for the array. An array with a larger
+    element gives NULL.
+    """
+    return F.when(is_whole(text), _split(text))
+
+
+def records(text: Column | str) -> Column:
+    """A JSON array's elements, or a JSON object as the only one; none or NULL for any other text."""
+    return F.when(is_whole(text), F.coalesce(_split(text), F.filter(F.array(F.try_parse_json(text)), is_object)))
+
+
 def array_length(text: Column | str) -> Column:
-    """Elements of a JSON array's text; NULL for any other text."""
-    return F.when(is_whole(text), F.json_array_length(text))
+    """Elements of a JSON array's text; NULL where :func:`elements` is NULL.
+
+    Short texts are only scanned, since none of their elements can be too large.
+    """
+    readable = (F.octet_length(text) < SURELY_READABLE) | _split(text).isNotNull()
+    return F.when(is_whole(text) & readable, F.json_array_length(text))
 
 
 def path(name: str) -> str:

@@ -20,7 +20,6 @@ from arenaflow.functions import json as J
 from arenaflow.functions.ids import uuid_from
 from arenaflow.functions.logs import PACKAGE_MESSAGE
 from arenaflow.functions.time import ntz_text
-from arenaflow.operators.broadcast import bounded_broadcast
 from arenaflow.operators.jobs import job_ids
 from arenaflow.operators.ordering import exclusive_running_sum
 from arenaflow.operators.records import ID_FIELD, explode_body, fanout_tables, record_count_text
@@ -28,8 +27,6 @@ from arenaflow.session import materialize
 from arenaflow.sources.responses import batches, latest_ok_per_url
 
 BATCH = ["job_key", "table_name"]
-# Responses per run up to which the per-response offsets join as a broadcast.
-OFFSET_BROADCAST_ROWS = 2_000_000
 
 
 def check_size(size) -> int:
@@ -57,13 +54,12 @@ def counted_responses(responses: DataFrame) -> DataFrame:
     are materialized: the record numbering, the batch sizes and the packages
     all start from that one table. The running sum that gives each
     response's first ordinal runs on a body-free table with one row per
-    response, and is joined back as a broadcast when its size allows.
+    response, and is joined back.
     """
     counted = materialize(response_counts(responses, keep_body=True))
     counts = counted.select(*BATCH, "url", "parent_id", "n")
     offsets = exclusive_running_sum(counts, BATCH, ["parent_id", "url"], "n", "offset")
-    offsets = bounded_broadcast(offsets.select(*BATCH, "url", "offset"), OFFSET_BROADCAST_ROWS)
-    return counted.join(offsets, [*BATCH, "url"])
+    return counted.join(offsets.select(*BATCH, "url", "offset"), [*BATCH, "url"])
 
 
 def numbered_records(counted: DataFrame) -> DataFrame:

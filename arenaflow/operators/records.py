@@ -13,19 +13,13 @@ ID_FIELD = "<id>"
 ID_PLACEHOLDER = "<id>"
 
 
-def record_elements(value: Column) -> Column:
-    """Records of a parsed body: an array's elements, or an object by itself."""
-    arr = J.as_array(value)
-    return F.when(arr.isNotNull(), arr).when(J.is_object(value), F.array(value))
-
-
 def record_count_text(text: Column) -> Column:
     """Records JSON text gives: an array's length, 1 for an object, else 0.
 
     ``json_array_length`` counts the elements while scanning the text, without
     building a VARIANT of the whole array; only text that is not an array is
-    parsed, to see whether it is an object. Both accept and reject the same
-    texts as :func:`arenaflow.functions.json.parse`.
+    parsed, to see whether it is an object. This is the number of records that
+    :func:`arenaflow.functions.json.records` gives.
     """
     n = J.array_length(text)
     return F.when(n.isNotNull(), n).when(J.is_object(J.parse(text)), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
@@ -48,8 +42,7 @@ def body_shape(ok: Column, body: Column) -> Column:
 
 def explode_body(df: DataFrame, body_col: str, keep: list[str]) -> DataFrame:
     """One row per record of ``body_col``: ``keep`` columns, ``position`` and the record as VARIANT ``rec``."""
-    parsed = df.select(*keep, J.parse(F.col(body_col)).alias("_v"))
-    return explode_elements(parsed, record_elements(F.col("_v")), keep)
+    return explode_elements(df, J.records(F.col(body_col)), keep)
 
 
 def explode_elements(df: DataFrame, elements: Column, keep: list[str]) -> DataFrame:

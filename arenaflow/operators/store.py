@@ -34,7 +34,13 @@ def package_order(store: DataFrame) -> Column:
 
 def package_records(store: DataFrame, keep: list[str]) -> DataFrame:
     """Elements of packages that are JSON arrays: ``keep`` columns, ``position`` and VARIANT ``rec``."""
-    return explode_elements(store, J.as_array(J.parse(F.col("package"))), keep)
+    return explode_elements(store, J.elements(F.col("package")), keep)
+
+
+def unread_packages(store: DataFrame) -> DataFrame:
+    """Packages that give no records since their text is not a JSON array, or one of its records exceeds 128 MiB."""
+    unread = F.col("package").isNotNull() & J.array_length("package").isNull()
+    return store.filter(unread).select("uid", "job_id", "table_name", "package_number", "load_date", F.octet_length("package").alias("bytes"))
 
 
 def ordered_records(store: DataFrame) -> DataFrame:

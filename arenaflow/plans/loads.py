@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arenaflow.functions import json as J
 from arenaflow.operators.keys import combine_feeds, latest_per_key, non_null_keys
 from arenaflow.operators.mapping import typed_columns
-from arenaflow.operators.store import ordered_records
+from arenaflow.operators.store import ordered_records, unread_packages
 from arenaflow.plans.common import job_context
 from arenaflow.session import materialize, write_table
 from arenaflow.specs import HEROES_DICT_COLUMNS, LOADS, SourceLoad
@@ -56,12 +56,16 @@ def _load_job(spark: SparkSession, data_dir: str, source: str, table: str, out_d
               tz: str = "UTC", key: tuple[str, ...] | None = None) -> DataFrame:
     """Write ``table`` from the stored packages of ``source``, and its keyless records to ``<table>_rejects``.
 
+    Packages that cannot be read are listed in ``<table>_unread_packages``.
+
     The records are converted once into compact typed rows and materialized;
     the table and the rejects both start from them.
     """
     ctx = job_context(spark, data_dir, f"load_{table}", out_dir)
     spec = LOADS[source]
-    typed = materialize(typed_source_records(ctx.tables.stored_packages, source, tz, spec))
+    packages = ctx.tables.stored_packages
+    write_table(unread_packages(packages.filter(F.col("table_name") == source)), ctx.path(f"{table}_unread_packages"))
+    typed = materialize(typed_source_records(packages, source, tz, spec))
     write_table(typed.filter(~non_null_keys(typed, list(key or spec.key))).drop("_order"), ctx.path(f"{table}_rejects"))
     return write_table(latest_rows(typed, spec, key), ctx.path(table))
 

@@ -69,10 +69,6 @@ def load_in_priority_order(ctx: JobContext, store: DataFrame, specs: dict[str, S
     return written
 
 
-# The mapping is a configuration table; more rows than this means it is not one.
-MAPPING_ROW_LIMIT = 100_000
-
-
 def check_mappings(ctx: JobContext) -> dict[str, SourceLoad]:
     """Stop before loading when a source's mapping fails validation; return the load specs it gives."""
     report = validate_field_mappings_from(ctx.tables.field_mappings, ctx.tables.api_sources)
@@ -80,9 +76,7 @@ def check_mappings(ctx: JobContext) -> dict[str, SourceLoad]:
     if bad:
         raise MappingError(f"field mappings fail validation for sources: {sorted(bad)}")
     cols = ["table_name_source", "source_field", "target_field", "table_name_dwh", "transformation"]
-    rows = ctx.tables.field_mappings.select(*cols).distinct().limit(MAPPING_ROW_LIMIT + 1).collect()
-    if len(rows) > MAPPING_ROW_LIMIT:
-        raise MappingError(f"field_mappings holds more than {MAPPING_ROW_LIMIT} distinct rows")
+    rows = ctx.tables.field_mappings.filter(F.col("table_name_source").isin(*LOADS)).select(*cols).distinct().collect()
     return specs_from_mappings([r.asDict() for r in rows])
 
 

@@ -19,8 +19,9 @@ from arenaflow.operators.mapping import typed_columns
 from arenaflow.operators.packaging import build_packages
 from arenaflow.operators.store import ordered_records
 from arenaflow.plans.common import job_context
+from arenaflow.plans.loads import load_source
 from arenaflow.plans.packaging import PACKAGE_COLUMNS
-from arenaflow.session import checkpoint_dir, prepare
+from arenaflow.session import checkpoint_dir, materialize, prepare
 from arenaflow.sources.responses import RESPONSE_KEY, job_key
 from arenaflow.sources.tables import SCHEMAS
 from arenaflow.specs import LOADS
@@ -30,8 +31,6 @@ WINDOW = "10 minutes"
 # Width of the key ranges the streamed pro_matches_fact is bucketed by: a micro-batch rewrites only the
 # buckets its keys fall in. Match ids grow over time, so fresh packages touch the newest ranges only.
 FACT_BUCKET_WIDTH = 100_000_000
-# Batches one micro-batch may touch and still have their folders picked by name; beyond, a semi-join.
-TOUCHED_PRUNE_LIMIT = 1000
 
 
 # Keyed state (the copies of every response ever seen) lives in RocksDB on local disk, not on the heap.
@@ -140,49 +139,52 @@ def package_stream(responses: DataFrame, sources: DataFrame, jobs: DataFrame, ou
                    size: int = 500) -> None:
     """Keep ``<out>/package_store`` equal to packaging all responses seen so far.
 
-    Each micro-batch is kept under ``<out>/seen``, partitioned by source and
-    job; the batches it touches are repackaged from all their responses seen
-    so far and their partitions of the store (one per source and job) are
-    replaced, so a late row rewrites its batch's packages and leaves the other
-    batches alone. Only the touched batches' folders of ``seen`` are read: the
-    touched (source, job) pairs of one micro-batch are few, and filtering on
-    the partition columns prunes the scan to them.
+    Each micro-batch is kept under ``<out>/seen``, partitioned by batch; the
+    batches it touches are repackaged from all their responses seen so far and
+    their partitions of the store (one per source and job) are replaced, so a
+    late row rewrites its batch's packages and leaves the other batches alone.
+    The touched batches join on the partition column, so the scan can skip the
+    folders of all others. A batch that has lost its last record keeps one row
+    without a package number; :func:`streamed_packages` leaves it out.
     """
-    seen_path = f"{out}/seen"
+    seen_path, store_path = f"{out}/seen", f"{out}/package_store"
+    seen_schema = SCHEMAS["api_responses"] + ", batch string, micro_batch bigint"
+    spark = responses.sparkSession
+    spark.createDataFrame([], STORE_SCHEMA).write.mode("ignore").partitionBy("table_name", "job_uid").parquet(store_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prepare(spark)
-        keyed = batch.withColumn("batch_job", job_key()).withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
-        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "table_name", "batch_job", "micro_batch"
-        ).parquet(seen_path)
-        pair = F.concat_ws("\u001f", "table_name", "batch_job")
-        touched_df = keyed.select(pair.alias("pair")).distinct()
-        touched = [r["pair"] for r in touched_df.limit(TOUCHED_PRUNE_LIMIT + 1).collect()]
-        if not touched:
-            return
-        seen = spark.read.schema(SCHEMAS["api_responses"] + ", batch_job string, micro_batch bigint").parquet(seen_path)
-        if len(touched) <= TOUCHED_PRUNE_LIMIT:
-            # A predicate on partition columns only: the scan lists just these folders.
-            affected = seen.filter(pair.isin(touched))
-        else:
-            affected = seen.join(touched_df, pair == touched_df["pair"], "left_semi")
-        affected = affected.drop("batch_job", "micro_batch")
-        packages = build_packages(affected, sources, jobs, size).select(*PACKAGE_COLUMNS)
-        packages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "table_name", "job_uid"
-        ).parquet(f"{out}/package_store")
+        name = F.concat(F.coalesce("table_name", F.lit("")), F.lit(" "), F.coalesce(job_key(), F.lit("")))
+        keyed = batch.withColumn("batch", name).withColumn("micro_batch", F.lit(batch_id).cast("bigint"))
+        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "micro_batch").parquet(seen_path)
+        seen = spark.read.schema(seen_schema).parquet(seen_path)
+        touched = seen.filter(F.col("micro_batch") == batch_id).select("batch").distinct()
+        affected = seen.join(touched, "batch", "left_semi").drop("batch", "micro_batch")
+        packages = materialize(build_packages(affected, sources, jobs, size).select(*PACKAGE_COLUMNS))
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).select("table_name", "job_uid").distinct()
+        of_batch = ["table_name", "job_uid"]
+        touched_batches = batch.select("table_name", job_key().alias("job_uid")).distinct()
+        emptied = stored.join(touched_batches, of_batch, "left_semi").join(packages.select(*of_batch), of_batch, "left_anti")
+        packages.unionByName(materialize(emptied), allowMissingColumns=True).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(*of_batch).parquet(store_path)
 
     run_available(responses.writeStream.foreachBatch(handle), checkpoint)
 
 
+def streamed_packages(spark: SparkSession, out: str) -> DataFrame:
+    """The packages that :func:`package_stream` keeps under ``out``."""
+    store = spark.read.schema(STORE_SCHEMA).parquet(f"{out}/package_store")
+    return store.filter(F.col("package_number").isNotNull()).select(*PACKAGE_COLUMNS)
+
+
 def stream_package_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Package fetched responses continuously as they arrive."""
     ctx = job_context(spark, data_dir, "stream_package_responses", out_dir)
     t = ctx.tables
     package_stream(read_stream(spark, data_dir, "api_responses"), t.api_sources, t.etl_jobs, ctx.out_dir, ctx.path("checkpoint"))
-    return spark.read.schema(STORE_SCHEMA).parquet(ctx.path("package_store")).select(*PACKAGE_COLUMNS)
+    return streamed_packages(spark, ctx.out_dir)
 
 
 def upsert_stream(packages: DataFrame, out: str, checkpoint: str, fallback_checkpoint: str, source: str = "pro_matches") -> None:
@@ -209,16 +211,13 @@ def upsert_stream(packages: DataFrame, out: str, checkpoint: str, fallback_check
         keyed = typed.filter(non_null_keys(typed, key))
         incoming = latest_per_key(keyed, key, "_order", [*values, "_order"])
         incoming = incoming.withColumn("bucket", F.floor(F.col(key[0]) / F.lit(FACT_BUCKET_WIDTH)).cast("bigint"))
-        try:
-            current = spark.read.parquet(table)
-            touched = incoming.select("bucket").distinct()
-            current = current.join(touched, "bucket", "left_semi").select(*incoming.columns)
-            merged = latest_per_key(current.unionByName(incoming), [*key, "bucket"], "_order", [*values, "_order"])
-            merged = merged.checkpoint()
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            merged = incoming
+        # The first micro-batch may hold no package of this source: the table exists, empty, from the start.
+        incoming.limit(0).write.mode("ignore").partitionBy("bucket").parquet(table)
+        current = spark.read.schema(incoming.schema).parquet(table)
+        touched = incoming.select("bucket").distinct()
+        current = current.join(touched, "bucket", "left_semi").select(*incoming.columns)
+        merged = latest_per_key(current.unionByName(incoming), [*key, "bucket"], "_order", [*values, "_order"])
+        merged = merged.checkpoint()
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
 
     run_available(packages.writeStream.foreachBatch(handle), checkpoint)
@@ -228,4 +227,5 @@ def stream_upsert_pro_matches(spark: SparkSession, data_dir: str, out_dir: str |
     """Apply stored match-summary packages to pro_matches_fact as they arrive."""
     ctx = job_context(spark, data_dir, "stream_upsert_pro_matches", out_dir)
     upsert_stream(read_stream(spark, data_dir, "stored_packages"), ctx.out_dir, ctx.path("checkpoint"), ctx.path("checkpoints"))
-    return spark.read.parquet(ctx.path("pro_matches_fact")).select(*LOADS["pro_matches"].columns)
+    schema = load_source(ctx.tables.stored_packages, "pro_matches").schema
+    return spark.read.schema(schema).parquet(ctx.path("pro_matches_fact"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from arenaflow.functions import json as J
 from arenaflow.functions.time import epoch_to_ntz
 from arenaflow.operators.records import record_count_text
+from arenaflow.operators.store import package_records, unread_packages
 from arenaflow.streaming.sources import read_stream
 
 
@@ -33,3 +34,19 @@ def test_a_table_stored_as_a_folder_is_streamed(spark, sf001, scratch_dir):
     query = read_stream(spark, scratch_dir, "etl_jobs").writeStream.format("memory").queryName("jobs_from_folder").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("jobs_from_folder").count() == jobs.count()
+
+
+def test_arrays_above_the_limit_of_one_value_are_split(spark):
+    # Made up for the test: five records of 27 MiB, 135 MiB in all, and two of which each is too large.
+    def text(mib: int, n: int):
+        record = F.concat(F.lit('{"match_id":1,"note":"'), F.repeat(F.lit("a"), mib << 20), F.lit('"}'))
+        return F.concat(F.lit("["), F.array_join(F.array_repeat(record, n), ","), F.lit("]"))
+
+    for package, n in ((text(27, 5), 5), (text(130, 1), None)):
+        store = spark.range(1).select(
+            F.lit("a").alias("uid"), F.lit(1).alias("job_id"), F.lit("matches").alias("table_name"), F.lit(0).alias("package_number"),
+            F.current_date().alias("load_date"), package.alias("package"),
+        )
+        assert package_records(store, ["uid"]).count() == (n or 0)
+        assert unread_packages(store).count() == (n is None)
+        assert store.select(record_count_text(F.col("package"))).first()[0] == (n or 0)

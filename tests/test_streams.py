@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -13,7 +15,7 @@ from arenaflow.plans.common import job_context
 from arenaflow.plans.loads import load_source
 from arenaflow.plans.packaging import PACKAGE_COLUMNS
 from arenaflow.specs import LOADS
-from arenaflow.streaming.jobs import STORE_SCHEMA, package_stream, route_envelopes, upsert_stream
+from arenaflow.streaming.jobs import STORE_SCHEMA, package_stream, route_envelopes, streamed_packages, upsert_stream
 from arenaflow.streaming.sources import read_stream
 
 
@@ -72,3 +74,29 @@ def test_route_envelopes_restart_sets_rejects_aside(spark, odd, scratch_dir):
     assert _rows(got, E.ENVELOPE_COLUMNS) == _rows(E.unpack_envelopes(t.envelope_lines), E.ENVELOPE_COLUMNS)
     rejects = {r["seq"] for r in spark.read.parquet(f"{out}/rejects").collect()}
     assert rejects == {r["seq"] for r in E.not_object_lines(t.envelope_lines).collect()}
+
+
+def test_a_refetch_without_records_empties_its_batch(spark, odd, scratch_dir):
+    t = job_context(spark, odd, "stream_test").tables
+    # Made up for the test: the same url first gives a match, later an empty array.
+    row = {"job_uid": "j", "table_name": "pro_matches", "parent_id": None, "url": "u", "ok": True, "attempts": []}
+    schema = pq.read_schema(f"{odd}/api_responses.parquet")
+    out, stores = f"{scratch_dir}/out", []
+    for day, body in ((1, '[{"match_id":1}]'), (2, "[]")):
+        when = datetime.datetime(2026, 1, day)
+        rows = pa.Table.from_pylist([row | {"body": body, "start_time": when, "end_time": when}], schema=schema)
+        _arrive(rows, f"{scratch_dir}/incoming", "api_responses", day)
+        package_stream(read_stream(spark, f"{scratch_dir}/incoming", "api_responses"), t.api_sources, t.etl_jobs, out, f"{scratch_dir}/checkpoint")
+        stores.append(streamed_packages(spark, out).count())
+    assert stores == [1, 0]
+
+
+def test_upsert_stream_may_begin_without_matches(spark, odd, scratch_dir):
+    t = job_context(spark, odd, "stream_test").tables
+    table = pq.read_table(f"{odd}/stored_packages.parquet")
+    matches = pc.fill_null(pc.equal(table["table_name"], "pro_matches"), False)
+    for part, rows in enumerate((table.filter(pc.invert(matches)), table.filter(matches))):
+        _arrive(rows, f"{scratch_dir}/incoming", "stored_packages", part)
+        upsert_stream(read_stream(spark, f"{scratch_dir}/incoming", "stored_packages"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", f"{scratch_dir}/cp")
+    cols = LOADS["pro_matches"].columns
+    assert _rows(spark.read.parquet(f"{scratch_dir}/out/pro_matches_fact"), cols) == _rows(load_source(t.stored_packages, "pro_matches"), cols)
