@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.functions import json as J
@@ -17,11 +17,17 @@ from arenaflow.operators.retention import expire_packages as expire
 from arenaflow.operators.store import STORE_COLUMNS, stored_package_records as store_records, write_store
 from arenaflow.plans.common import job_context
 from arenaflow.session import write_table
+from arenaflow.sources.responses import batches, job_key
 from arenaflow.specs import DEFAULT_PACKAGE_SIZE, RETENTION_DAYS
 
 PACKAGE_COLUMNS = ["job_uid", "table_name", "package_number", "job_id", "packages_total", "n_records", "package", "uid"]
 
 
+def batch_of_response() -> Column:
+    """A response's job and source as one value; missing ones are equal to each other, as parts of a struct."""
+    return F.struct(job_key().alias("job_key"), F.col("table_name"))
+
+
 def wall_clock_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -39,36 +45,96 @@ def as_store_rows(packages: DataFrame, load_date: _dt.datetime) -> DataFrame:
     )
 
 
+def batch_states(responses: DataFrame) -> DataFrame:
+    """Each batch with a checksum of the fetches it holds, which changes when a response arrives; reads no bodies."""
+    fetch = F.xxhash64("url", "start_time", "end_time", "ok")
+    return responses.groupBy(batch_of_response().alias("batch")).agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(fetch).alias("checksum"))
+
+
+def package_log(packages: DataFrame) -> DataFrame:
+    """Uid and content digest of packages: what a later run has to know of them, even after they were purged."""
+    return packages.select("uid", F.sha2("package", 256).alias("digest"))
+
+
+def replace_changed(store: DataFrame, rows: DataFrame, totals: DataFrame, log: DataFrame) -> DataFrame:
+    """The store after adding ``rows``, the packages of rebuilt batches.
+
+    A package in ``log`` with the same content is not added again, so it keeps
+    its load date and does not return once purged. One with other content
+    replaces its predecessor. ``totals`` (``job_uid, table_name, total``) gives
+    the packages each rebuilt batch has now; stored ones beyond go.
+    """
+    fresh = rows.withColumn("digest", F.sha2("package", 256)).join(log, ["uid", "digest"], "left_anti").drop("digest")
+    kept = store.join(fresh.select("uid"), "uid", "left_anti")
+    if "job_uid" in store.columns:
+        total = F.col("total")
+        kept = kept.join(totals, ["job_uid", "table_name"], "left").filter(total.isNull() | (F.col("package_number") < total))
+        kept = kept.withColumn("packages_total", F.coalesce(total, "packages_total")).select(*store.columns)
+    return kept.unionByName(fresh, allowMissingColumns=True)
+
+
 def append_new(store: DataFrame, rows: DataFrame) -> DataFrame:
     """The store plus the rows whose uid it does not hold yet, so a rerun stores nothing twice."""
     fresh = rows.join(store.select("uid"), "uid", "left_anti")
     return store.unionByName(fresh, allowMissingColumns=True)
 
 
+def update_store(
+    responses: DataFrame, sources: DataFrame, jobs: DataFrame, store: DataFrame, out: str, size: int, now: _dt.datetime,
+    days: int = RETENTION_DAYS, previous: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Package what is new in ``responses``; returns the packages built and the package store, both written.
+
+    ``previous`` is the output folder of an earlier run over the same, by now
+    longer, table of responses. Its package store then takes the place of
+    ``store``, and only batches that have received responses since are built
+    again. Without it all batches are built.
+
+    Writes ``<out>/rejects`` (of the batches built), ``packages``, ``package_store``,
+    and for the next run ``package_log`` and ``batch_states``.
+    """
+    spark = responses.sparkSession
+    states = write_table(batch_states(responses), f"{out}/batch_states")
+    if previous:
+        store = spark.read.parquet(f"{previous}/package_store")
+        known = spark.read.parquet(f"{previous}/batch_states")
+        changed = states.join(known, states.columns, "left_anti").select("batch")
+        responses = responses.withColumn("batch", batch_of_response()).join(changed, "batch", "left_semi").drop("batch")
+    write_table(rejected_responses(responses), f"{out}/rejects")
+    packages = write_table(P.build_packages(responses, sources, jobs, size), f"{out}/packages")
+    log = spark.read.parquet(f"{previous}/package_log") if previous else package_log(store)
+    built = packages.groupBy("job_uid", "table_name").agg(F.max("packages_total").alias("total"))
+    totals = batches(responses).select(F.col("job_key").alias("job_uid"), "table_name").join(
+        built, ["job_uid", "table_name"], "left").fillna(0, "total")
+    stored = expire(replace_changed(store, as_store_rows(packages, now), totals, log), now.date(), days)
+    stored = write_store(stored, f"{out}/package_store")
+    write_table(log.join(packages.select("uid"), "uid", "left_anti").unionByName(package_log(packages)), f"{out}/package_log")
+    return packages, stored
+
+
 def package_responses_into(
     responses: DataFrame, sources: DataFrame, jobs: DataFrame, store: DataFrame, out: str,
     size: int = DEFAULT_PACKAGE_SIZE, now: _dt.datetime | None = None, days: int = RETENTION_DAYS,
+    previous: str | None = None,
 ) -> DataFrame:
     """Package responses, store the new packages, purge expired ones and write rejects and envelopes.
 
-    Writes ``<out>/rejects``, ``<out>/package_store`` and ``<out>/package_envelopes``;
-    returns the packages of this run read back from the new store.
+    Writes what :func:`update_store` does and ``<out>/package_envelopes``; returns the packages built in this run.
     """
-    now = now or wall_clock_now()
-    write_table(rejected_responses(responses), f"{out}/rejects")
-    packages = write_table(P.build_packages(responses, sources, jobs, size), f"{out}/packages")
-    stored = expire(append_new(store, as_store_rows(packages, now)), now.date(), days)
-    stored = write_store(stored, f"{out}/package_store")
+    packages, stored = update_store(responses, sources, jobs, store, out, size, now or wall_clock_now(), days, previous)
     write_table(P.package_envelopes(stored.join(packages.select("uid"), "uid", "left_semi")), f"{out}/package_envelopes")
     return packages.select(*PACKAGE_COLUMNS)
 
 
 def package_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = DEFAULT_PACKAGE_SIZE,
-                      now: _dt.datetime | None = None) -> DataFrame:
-    """Cut the records of fetched responses into ordered packages of ``size`` per batch and store them."""
+                      now: _dt.datetime | None = None, previous: str | None = None) -> DataFrame:
+    """Cut the records of fetched responses into ordered packages of ``size`` per batch and store them.
+
+    With ``previous``, the output folder of the last run, only batches with new responses are packaged.
+    """
     ctx = job_context(spark, data_dir, "package_responses", out_dir)
     t = ctx.tables
-    return package_responses_into(t.api_responses, t.api_sources, t.etl_jobs, t.stored_packages, ctx.out_dir, size, now)
+    return package_responses_into(t.api_responses, t.api_sources, t.etl_jobs, t.stored_packages, ctx.out_dir, size, now, previous=previous)
 
 
 def resume_packaging_into(

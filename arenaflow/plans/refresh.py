@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 
 from arenaflow.operators.keys import merge_partial_columns
 from arenaflow.operators.mapping import failing_sources, validate_field_mappings_from
-from arenaflow.operators.packaging import build_packages
-from arenaflow.operators.records import rejected_responses
-from arenaflow.operators.retention import expire_packages
-from arenaflow.operators.store import STORE_COLUMNS, write_store
+from arenaflow.operators.store import STORE_COLUMNS, unread_packages
 from arenaflow.plans.common import JobContext, job_context
 from arenaflow.plans.loads import load_heroes_dict_from, load_source
-from arenaflow.plans.packaging import append_new, as_store_rows
+from arenaflow.plans.packaging import update_store
 from arenaflow.session import write_table
 from arenaflow.specs import (
     DEFAULT_PACKAGE_SIZE, HEROES_DICT_COLUMNS, LOADS, RETENTION_DAYS, WAREHOUSE_KEYS, MappingError, SourceLoad,
@@ -27,14 +24,13 @@ REFRESH_NOW = _dt.datetime(2026, 9, 1)
 WAREHOUSE_TABLES = list(WAREHOUSE_KEYS)
 
 
-def refreshed_store(ctx: JobContext, now: _dt.datetime, size: int, days: int) -> DataFrame:
-    """Store new packages, then keep what the retention keeps; written partitioned by source and load day."""
+def refreshed_store(ctx: JobContext, now: _dt.datetime, size: int, days: int, previous: str | None = None) -> DataFrame:
+    """The package store with the new packages and without expired ones; unreadable packages are listed beside it."""
     t = ctx.tables
-    write_table(rejected_responses(t.api_responses), ctx.path("rejects"))
-    new = write_table(build_packages(t.api_responses, t.api_sources, t.etl_jobs, size), ctx.path("new_packages"))
     old = t.stored_packages.select(*STORE_COLUMNS)
-    store = expire_packages(append_new(old, as_store_rows(new, now)), now.date(), days)
-    return write_store(store.select(*STORE_COLUMNS, "job_uid", "batch_end_time"), ctx.path("package_store"))
+    _, store = update_store(t.api_responses, t.api_sources, t.etl_jobs, old, ctx.out_dir, size, now, days, previous)
+    write_table(unread_packages(store), ctx.path("unread_packages"))
+    return store
 
 
 def load_in_priority_order(ctx: JobContext, store: DataFrame, specs: dict[str, SourceLoad] | None = None) -> dict[str, DataFrame]:
@@ -81,10 +77,10 @@ def check_mappings(ctx: JobContext) -> dict[str, SourceLoad]:
 
 
 def refresh_into(ctx: JobContext, now: _dt.datetime = REFRESH_NOW, size: int = DEFAULT_PACKAGE_SIZE,
-                 days: int = RETENTION_DAYS) -> dict[str, DataFrame]:
+                 days: int = RETENTION_DAYS, previous: str | None = None) -> dict[str, DataFrame]:
     """Validate the mapping, package, purge and load; returns the written warehouse tables."""
     specs = check_mappings(ctx)
-    return load_in_priority_order(ctx, refreshed_store(ctx, now, size, days), specs)
+    return load_in_priority_order(ctx, refreshed_store(ctx, now, size, days, previous), specs)
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -98,10 +94,14 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      now: _dt.datetime = REFRESH_NOW) -> DataFrame:
-    """Run the whole load and return the row count of each warehouse table."""
+                      now: _dt.datetime = REFRESH_NOW, previous: str | None = None) -> DataFrame:
+    """Run the whole load and return the row count of each warehouse table.
+
+    ``previous`` names the output folder of the last refresh, to continue from
+    its package store and package only what has been fetched since.
+    """
     ctx = job_context(spark, data_dir, "refresh_warehouse", out_dir)
-    tables = refresh_into(ctx, now)
+    tables = refresh_into(ctx, now, previous=previous)
     if now == REFRESH_NOW:
         with _LOCK:
             _WAREHOUSES[spark.sparkContext.applicationId, data_dir] = ctx.out_dir
