@@ -192,13 +192,17 @@ def decided_matches(matches: DataFrame, fact: DataFrame) -> DataFrame:
     return matches.join(fact.filter(F.col("radiant_win").isNotNull()).select("match_id", "radiant_win", "league_id"), "match_id")
 
 
-def hero_win_rates_from(matches: DataFrame, fact: DataFrame, heroes: DataFrame) -> DataFrame:
+def decided_picks(matches: DataFrame, fact: DataFrame) -> DataFrame:
+    """Hero picks in decided matches, and whether the picking side ``won``."""
     both = decided_matches(matches.select("match_id", "picks_bans"), fact)
     picks = draft_entries(both, ["match_id", "radiant_win"]).filter(
         F.col("is_pick") & F.col("hero_id").isNotNull() & F.col("team").isin(0, 1)
     )
-    won = ((F.col("team") == 0) & F.col("radiant_win")) | ((F.col("team") == 1) & ~F.col("radiant_win"))
-    per = picks.groupBy("hero_id").agg(F.count(F.lit(1)).alias("games"), F.count(F.when(won, 1)).alias("wins"))
+    return picks.withColumn("won", (F.col("team") == 0) == F.col("radiant_win"))
+
+
+def hero_win_rates_from(matches: DataFrame, fact: DataFrame, heroes: DataFrame) -> DataFrame:
+    per = decided_picks(matches, fact).groupBy("hero_id").agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
     out = per.join(heroes.select("hero_id", "localized_name"), "hero_id", "left")
     return out.select("hero_id", "localized_name", "games", "wins", _ratio(F.col("wins"), F.col("games")).alias("win_rate"))
 
@@ -209,6 +213,32 @@ def hero_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_win_rates_from(wh["matches_dim"], wh["pro_matches_fact"], wh["heroes_dict"])
 
 
+def hero_pair_synergy_from(matches: DataFrame, fact: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Results of every two heroes picked by the same side, beside the mean of their own win rates.
+
+    A side picks a handful of heroes, so joining them with each other stays
+    in proportion to the matches.
+    """
+    picks = decided_picks(matches, fact).select("match_id", "team", "won", "hero_id").distinct()
+    low = picks.withColumnRenamed("hero_id", "hero_low")
+    high = picks.select("match_id", "team", F.col("hero_id").alias("hero_high"))
+    pairs = low.join(high, ["match_id", "team"]).filter(F.col("hero_low") < F.col("hero_high")).groupBy("hero_low", "hero_high").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
+    rates = hero_win_rates_from(matches, fact, heroes)
+    for side in ("low", "high"):
+        pairs = pairs.join(rates.select(F.col("hero_id").alias(f"hero_{side}"), F.col("win_rate").alias(f"{side}_rate")), f"hero_{side}")
+    return pairs.select(
+        "hero_low", "hero_high", "games", "wins", _ratio(F.col("wins"), F.col("games")).alias("win_rate"),
+        ((F.col("low_rate") + F.col("high_rate")) / 2).alias("expected_win_rate"),
+    )
+
+
+def hero_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which heroes win more together than apart."""
+    wh = _wh(spark, data_dir, "hero_pair_synergy")
+    return hero_pair_synergy_from(wh["matches_dim"], wh["pro_matches_fact"], wh["heroes_dict"])
+
+
 def player_hero_pool_from(player_heroes: DataFrame, players: DataFrame) -> DataFrame:
     played = player_heroes.filter(F.col("games") > 0)
     top_order = F.when(F.col("hero_id").isNotNull(), F.struct(F.col("games"), -F.col("hero_id")))

@@ -19,7 +19,6 @@ from arenaflow.operators.mapping import typed_columns
 from arenaflow.operators.packaging import build_packages
 from arenaflow.operators.store import ordered_records
 from arenaflow.plans.common import job_context
-from arenaflow.plans.loads import load_source
 from arenaflow.plans.packaging import PACKAGE_COLUMNS
 from arenaflow.session import checkpoint_dir, materialize, prepare
 from arenaflow.sources.responses import RESPONSE_KEY, job_key
@@ -227,5 +226,5 @@ def stream_upsert_pro_matches(spark: SparkSession, data_dir: str, out_dir: str |
     """Apply stored match-summary packages to pro_matches_fact as they arrive."""
     ctx = job_context(spark, data_dir, "stream_upsert_pro_matches", out_dir)
     upsert_stream(read_stream(spark, data_dir, "stored_packages"), ctx.out_dir, ctx.path("checkpoint"), ctx.path("checkpoints"))
-    schema = load_source(ctx.tables.stored_packages, "pro_matches").schema
-    return spark.read.schema(schema).parquet(ctx.path("pro_matches_fact"))
+    spec = LOADS["pro_matches"]
+    return spark.read.schema(spec.sql_schema()).parquet(ctx.path("pro_matches_fact")).select(*spec.columns)
