@@ -98,6 +98,22 @@ def test_later_runs_of_lines_are_deleted(docs):
     assert left[0].text == texts[0] and left[82].text == texts[82] and left[5]["rank"] == 5
 
 
+def test_repeated_runs_of_every_length_are_deleted(spark):
+    rng = random.Random(11)
+    texts = {i: "\n".join(rng.choice(["", "", " \t", *(f"line {k}" for k in range(30))]) for _ in range(rng.randrange(1, 9))) for i in range(40)}
+    places = [(i, k) for i, text in texts.items() for k in range(text.count("\n") + 1)]
+    lines = {i: [line if line.strip() else "" for line in text.split("\n")] for i, text in texts.items()}
+    gone = set()
+    for i, k in places:
+        for j, m in places:
+            if (j, m) < (i, k) and lines[i][k]:
+                same = [a == b for a, b in zip(lines[i][k:], lines[j][m:])]
+                gone |= {(i, k + n) for n in range([*same, False].index(False))}
+    found = repeated_lines.delete_repeated_runs(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    left = {i: "\n".join(line for k, line in enumerate(text.split("\n")) if (i, k) not in gone) for i, text in texts.items()}
+    assert {r.doc_id: r.text for r in found} == left and any(not lines[i][k] for i, k in gone)
+
+
 def test_leaks_are_found_in_any_order(spark, docs):
     words = [f"w{i}" for i in range(20)]
     items = spark.createDataFrame([(1, " ".join(words)), (2, "too short"), (3, None)], "item_id bigint, text string")
