@@ -1,10 +1,11 @@
 """Score texts by a recurrent language model that is trained on the corpus.
 
 Word counts are taken over all training documents. The most frequent words are
-the model's vocabulary. Its weights are fitted in rounds: in each, every task
-goes through its part of the next few per cent of the training documents, and
-the tasks' weights are averaged, weighted by their words. What is gathered
-therefore grows with the corpus, while each task holds one small model.
+the model's vocabulary. Its weights are fitted in rounds, each over another
+share of the training documents, until all were used once. In a round every
+task goes through its part of the share, and the tasks' weights are averaged,
+weighted by their words. What is gathered therefore grows with the corpus,
+while each task holds one small model.
 
 A rare word's probability is that of the model's class of rare words times the
 word's share of that class. Counts of rare words are joined, not broadcast.
@@ -28,9 +29,8 @@ from arenaflow.session import materialize
 
 #: Words that the model predicts one by one, the end of a text included.
 VOCABULARY = 2048
-ROUNDS = 2
-#: Per cent of the training documents that each round goes through.
-ROUND_SHARE = 4
+#: Into so many shares the training documents are dealt, one for each round.
+ROUNDS = 4
 #: Texts are scored side by side, so longer slices cost less time.
 _SLICE = 12 << 20
 #: Stands for the end of a text among the words' hashes.
@@ -80,8 +80,8 @@ def vocabulary_of(counts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     return Vocabulary(hashes[order], numbers, np.array([row[1] for row in frequent], float), end_number, tokens, distinct)
 
 
-def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, share: int = ROUND_SHARE) -> Parameters:
-    """The model after ``rounds`` rounds over ``share`` per cent of ``docs`` each."""
+def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Parameters:
+    """The model after going through all of ``docs`` once, in ``rounds`` disjoint shares."""
     context = docs.sparkSession.sparkContext
     model = new_parameters(vocabulary.counts, vocabulary.tokens - vocabulary.counts.sum())
     words = context.broadcast(vocabulary)
@@ -99,7 +99,7 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, share: in
             if weight:
                 yield pa.record_batch({"place": pa.array(np.arange(len(total))), "total": pa.array(total), "weight": pa.array(np.full(len(total), float(weight)))})
 
-        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(100)).between(turn * share, turn * share + share - 1)
+        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn
         parts = docs.filter(drawn & F.col("text").isNotNull()).select("text").mapInArrow(learn, "place bigint, total double, weight double")
         mean = parts.groupBy("place").agg((F.sum("total") / F.sum("weight")).alias("value")).toArrow()
         if mean.num_rows:

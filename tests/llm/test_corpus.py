@@ -190,6 +190,20 @@ def test_the_model_beats_word_frequencies(docs):
     assert gru.log_likelihood(gru.train(model, texts, rows, 0), texts, rows, 0).sum() > gru.log_likelihood(model, texts, rows, 0).sum()
 
 
+def test_the_model_is_fitted_on_every_training_text(spark, docs, monkeypatch):
+    texts, words = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(model, numbers, rows, end):
+        texts.add(len(rows) - 1)
+        words.add(len(numbers))
+        return model
+
+    monkeypatch.setattr(language_model, "train", counted)
+    language_model.fit(docs, language_model.vocabulary_of(language_model.word_counts(docs)))
+    held = [text for _, text, *_ in _rows() if text is not None]
+    assert (texts.value, words.value) == (len(held), sum(len(text.encode().split()) for text in held))
+
+
 def test_empty_tables_and_all_stages(spark, docs, scratch_dir):
     spark.createDataFrame([(1, "nothing of this stands in the documents")], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     for table, rows in ((docs, None), (docs.limit(0), 0)):
