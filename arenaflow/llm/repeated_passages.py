@@ -77,8 +77,8 @@ def _candidates(recurring):
             keep = passes(recurring.value, phrases)
             starts, owners, phrases = starts[keep], owners[keep], phrases[keep]
             first = _changes(phrases, owners)
-            known, places = np.unique(every, return_index=True)
-            at = places[np.searchsorted(known, phrases[first])]  # any place of the phrase will do
+            # The phrase's place in its own window: elsewhere its words may belong to two rows, without a gap between them.
+            at = starts[first] + every[starts[first][:, None] + np.arange(WINDOW - PHRASE + 1)].argmin(axis=1) if len(first) else first
             words = [b" ".join(data[begins[i]:ends[i + PHRASE - 1]].tobytes().split()) for i in at]
             windows = runs(hashes, WINDOW)[starts] if len(starts) else phrases
             yield pa.record_batch({

@@ -91,6 +91,12 @@ def test_words_of_earlier_passages_are_removed(docs):
         assert r.n_removed == len(gone) and r.kept == b" ".join(w for j, w in enumerate(texts[r.doc_id]) if j not in gone).decode()
 
 
+def test_passages_of_one_repeated_word_are_removed(spark):
+    texts = [(1, "a a a"), (2, " ".join("a" * 60)), (3, " ".join("a" * 60))]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {1: 0, 2: 0, 3: 60}
+
+
 def test_later_runs_of_lines_are_deleted(docs):
     left = {r.doc_id: r for r in repeated_lines.delete_repeated_runs(docs).collect()}
     texts = {i: t for i, t, *_ in _rows()}
