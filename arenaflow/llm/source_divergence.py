@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arenaflow.llm.shared_files import new_shared_dir
 from arenaflow.llm.words import hashed, slices, spans
 from arenaflow.operators.ordering import exclusive_running_sum
-from arenaflow.session import materialize
+from arenaflow.session import write_table
 
 #: Documents of a language that a term must occur in.
 LEAST_DOCS = 3
@@ -117,18 +118,18 @@ def compare_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, most_terms: i
     not read.
     """
     named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.coalesce("text", F.lit("")).alias("text"))
-    counts = materialize(
-        named.mapInArrow(_count_terms, _COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    )
+    folder = new_shared_dir(docs.sparkSession, "term-counts")
+    counts = named.mapInArrow(_count_terms, _COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counts = write_table(counts, f"{folder}/all")
     kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).filter(F.col("docs") >= least_docs)
     # By falling counts, so that the terms of one bitmap word have few different ones.
     numbered = exclusive_running_sum(kept.withColumn("one", F.lit(1)), ["lang"], [-F.col("lang_n"), "term"], "one", "id")
-    used = materialize(counts.drop("docs").join(numbered.select("lang", "term", "lang_n", "id"), ["lang", "term"]))
+    used = write_table(counts.drop("docs").join(numbered.select("lang", "term", "lang_n", "id"), ["lang", "term"]), f"{folder}/kept")
     sizes = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
-    groups = materialize(
+    groups = write_table(
         named.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
-        .fillna(0, ["total", "terms", "lang_total"])
+        .fillna(0, ["total", "terms", "lang_total"]), f"{folder}/groups"
     )
     shares = used.join(groups, ["lang", "source"]).withColumn("share", _share("n", "total"))
 
