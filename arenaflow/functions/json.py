@@ -23,6 +23,8 @@ NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Bytes of text that never give a VARIANT above 128 MiB, which takes a few times the space of its text at most.
 SURELY_READABLE = 16 << 20
 
+_TEXT_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -41,16 +43,54 @@ def parse(text: Column | str) -> Column:
     return F.when(is_whole(text), F.try_parse_json(text))
 
 
+def is_large(text: Column | str) -> Column:
+    """Whether the text may exceed what a VARIANT holds."""
+    return F.octet_length(text) >= SURELY_READABLE
+
+
+def normal_text(text: Column) -> Column:
+    """The text of one JSON value, in Spark's notation; a value too large for a VARIANT as it is. NULL for other text."""
+    return F.when(is_whole(text), F.coalesce(F.to_json(F.try_parse_json(text)), F.when(is_large(text), text)))
+
+
+def member(text: Column | str, name: str, kind: str = "variant") -> Column:
+    """A member of a JSON object's text, read without its other members."""
+    return F.from_json(text, f"`{name}` {kind}", _TEXT_OPTIONS)[name]
+
+
+def member_text(text: Column | str, name: str) -> Column:
+    """JSON text of a member of a JSON object's text. Arrays and objects may be larger than a VARIANT."""
+    kinds = ("array<variant>", "map<string,variant>", "variant")
+    return F.coalesce(*[F.to_json(member(text, name, k)) for k in kinds], member(text, name, "string"))
+
+
+def object_text(before: Column, name: str, value: Column, after: Column) -> Column:
+    """JSON text of an object: the fields of struct ``before``, ``name`` with the JSON text ``value``, the fields of ``after``."""
+    head, tail = (F.to_json(part, {"ignoreNullFields": "false"}) for part in (before, after))
+    return F.concat(
+        F.substr(head, F.lit(1), F.length(head) - 1), F.lit(f',"{name}":'), F.coalesce(value, F.lit("null")), F.lit(","), F.substr(tail, F.lit(2))
+    )
+
+
 def _split(text: Column | str) -> Column:
-    return F.from_json(text, "array<variant>", {"maxStringLen": str(2**31 - 1)})
+    """Elements of an array's text. Where one is too large for a VARIANT, the others.
+
+    The others are then read from their own texts, and strings among them as the JSON that they hold, if any.
+    """
+    def alone(item: Column) -> Column:
+        string = F.when(~is_large(item), item.cast("variant"))
+        return F.coalesce(F.when(item.isNull(), F.parse_json(F.lit("null"))), F.try_parse_json(item), string)
+
+    one_by_one = F.filter(F.transform(F.from_json(text, "array<string>", _TEXT_OPTIONS), alone), lambda item: item.isNotNull())
+    return F.coalesce(F.from_json(text, "array<variant>", _TEXT_OPTIONS), F.when(is_large(text), one_by_one))
 
 
 def elements(text: Column | str) -> Column:
     """Elements of a JSON array's text as ``array<variant>``; NULL for any other text.
 
     The array is split while it is read, so Spark's limit of 128 MiB for a
-    VARIANT holds for each element, not for the array. An array with a larger
-    element gives NULL.
+    VARIANT holds for each element, not for the array. A larger element is
+    left out.
     """
     return F.when(is_whole(text), _split(text))
 
@@ -61,12 +101,11 @@ def records(text: Column | str) -> Column:
 
 
 def array_length(text: Column | str) -> Column:
-    """Elements of a JSON array's text; NULL where :func:`elements` is NULL.
+    """Number of elements that :func:`elements` gives; NULL where it is NULL.
 
     Short texts are only scanned, since none of their elements can be too large.
     """
-    readable = (F.octet_length(text) < SURELY_READABLE) | _split(text).isNotNull()
-    return F.when(is_whole(text) & readable, F.json_array_length(text))
+    return F.when(is_whole(text), F.when(is_large(text), F.size(_split(text))).otherwise(F.json_array_length(text)))
 
 
 def path(name: str) -> str:

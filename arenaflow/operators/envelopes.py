@@ -16,9 +16,33 @@ ENVELOPE_COLUMNS = [
 ]
 
 
+# What a large line is read for at once; its data is read on its own.
+_SMALL_PARTS = "stage variant, start_time variant, end_time variant, logs variant, meta variant"
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``env``: the parsed JSON value (NULL when the line is not JSON)."""
-    return lines.withColumn("env", J.parse(F.col("line")))
+    """Lines with ``env``: the parsed JSON value (NULL when the line is not JSON).
+
+    A line that may be too large for one value leaves out its data, which
+    :func:`data_text` and :func:`data_records` read.
+    """
+    line = F.col("line")
+    parts = F.when(J.is_whole(line) & F.json_object_keys(line).isNotNull(), F.parse_json(F.to_json(F.from_json(line, _SMALL_PARTS))))
+    return lines.withColumn("env", F.when(J.is_large(line), parts).otherwise(J.parse(line)))
+
+
+def data_text(line: Column, env: Column) -> Column:
+    """JSON text of the envelope's data; NULL when it has none."""
+    data = J.field(env, "data")
+    return F.when(J.is_large(line), J.member_text(line, "data")).when(data.isNotNull(), F.to_json(data))
+
+
+def data_records(line: Column, env: Column) -> Column:
+    """The envelope's data as records: an array's elements, or an object as the only one; NULL for other data."""
+    data, text = J.field(env, "data"), J.member_text(line, "data")
+    one = lambda value: F.when(J.is_object(value), F.array(value))
+    large = F.coalesce(J.member(line, "data", "array<variant>"), J.elements(text), one(F.try_parse_json(text)))
+    return F.when(J.is_large(line), large).otherwise(F.coalesce(J.as_array(data), one(data)))
 
 
 def object_lines(lines: DataFrame) -> DataFrame:
@@ -30,16 +54,15 @@ def not_object_lines(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).filter(~J.is_object(F.col("env"))).select("seq", "line")
 
 
-def unpack(env: Column) -> list[Column]:
+def unpack(line: Column, env: Column) -> list[Column]:
     """Typed columns of an envelope; every missing or unusable path gives NULL."""
     meta = J.field(env, "meta")
-    data = J.field(env, "data")
     logs = J.field(env, "logs")
     return [
         J.to_string(J.field(env, "stage")).alias("stage"),
         J.to_string(J.field(env, "start_time")).alias("start_time"),
         J.to_string(J.field(env, "end_time")).alias("end_time"),
-        F.when(data.isNotNull(), F.to_json(data)).alias("data"),
+        data_text(line, env).alias("data"),
         F.when(logs.isNotNull(), F.to_json(logs)).alias("logs"),
         J.to_string(J.field(meta, "table_name")).alias("table_name"),
         J.to_string(J.field(meta, "job_uid")).alias("job_uid"),
@@ -50,7 +73,7 @@ def unpack(env: Column) -> list[Column]:
 
 def unpack_envelopes(lines: DataFrame) -> DataFrame:
     """One typed row per line that parses as a JSON object."""
-    return object_lines(lines).select("seq", *unpack(F.col("env")))
+    return object_lines(lines).select("seq", *unpack(F.col("line"), F.col("env")))
 
 
 def attempt_logs(responses: DataFrame) -> DataFrame:
@@ -77,13 +100,12 @@ def log_map(attempts: Column) -> Column:
 def extract_envelopes(responses: DataFrame, data_package_size: int) -> DataFrame:
     """The extract-stage envelope of each distinct response, as columns."""
     distinct = distinct_responses(responses)
-    body = J.parse(F.col("body"))
     return distinct.select(
         "job_uid", "url", "start_time",
         F.lit("extract").alias("stage"),
         ntz_text(F.col("start_time")).alias("started"),
         ntz_text(F.col("end_time")).alias("ended"),
-        F.when(F.col("ok") & body.isNotNull(), F.to_json(body)).alias("data"),
+        F.when(F.col("ok"), J.normal_text(F.col("body"))).alias("data"),
         log_map(F.col("attempts")).alias("logs"),
         F.col("table_name").alias("meta_table_name"),
         F.lit(data_package_size).cast("bigint").alias("meta_data_package_size"),
@@ -93,19 +115,13 @@ def extract_envelopes(responses: DataFrame, data_package_size: int) -> DataFrame
 
 def extract_envelope_json(envelopes: DataFrame) -> Column:
     """JSON text of an extract envelope built by :func:`extract_envelopes`."""
-    env = F.struct(
-        F.col("stage"),
-        F.col("started").alias("start_time"),
-        F.col("ended").alias("end_time"),
-        J.parse(F.coalesce(F.col("data"), F.lit("null"))).alias("data"),
-        F.col("logs"),
-        F.struct(
-            F.col("meta_table_name").alias("table_name"),
-            F.col("meta_data_package_size").alias("data_package_size"),
-            F.col("meta_job_uid").alias("job_uid"),
-        ).alias("meta"),
+    meta = F.struct(
+        F.col("meta_table_name").alias("table_name"),
+        F.col("meta_data_package_size").alias("data_package_size"),
+        F.col("meta_job_uid").alias("job_uid"),
     )
-    return F.to_json(env, {"ignoreNullFields": "false"})
+    times = F.struct("stage", F.col("started").alias("start_time"), F.col("ended").alias("end_time"))
+    return J.object_text(times, "data", F.col("data"), F.struct("logs", meta.alias("meta")))
 
 
 def job_envelope_json(uid: Column, started: Column) -> Column:
@@ -123,21 +139,24 @@ def job_envelope_json(uid: Column, started: Column) -> Column:
     return F.to_json(env, {"ignoreNullFields": "false"})
 
 
+_ENVELOPE = ',"envelope":'
+
+
 def write_envelopes(lines: DataFrame, path: str) -> None:
     """Write each JSON-object line as one JSON text line ``{"seq": .., "envelope": ..}``.
 
-    The envelope travels as VARIANT, so null fields, nesting and the shape of
-    ``data`` and ``logs`` are kept exactly.
+    The envelope travels as JSON text, so null fields, nesting and the shape of
+    ``data`` and ``logs`` are kept exactly, whatever its size.
     """
-    objs = object_lines(lines)
-    objs.select(F.to_json(F.struct("seq", F.col("env").alias("envelope"))).alias("value")).write.mode(
+    seq = F.coalesce(F.col("seq").cast("string"), F.lit("null"))
+    envelope = F.translate(J.normal_text(F.col("line")), "\r\n", "  ")  # line breaks may stand between the values of a large one
+    object_lines(lines).select(F.concat(F.lit('{"seq":'), seq, F.lit(_ENVELOPE), envelope, F.lit("}")).alias("value")).write.mode(
         "overwrite"
     ).text(path)
 
 
 def read_envelopes(spark, path: str) -> DataFrame:
     """Read envelope lines written by :func:`write_envelopes`: ``seq`` and the envelope's JSON text."""
-    v = J.parse(F.col("value"))
-    return spark.read.text(path).select(
-        J.to_bigint(J.field(v, "seq")).alias("seq"), F.to_json(J.field(v, "envelope")).alias("envelope")
-    )
+    value = F.col("value")
+    start = F.locate(_ENVELOPE, value) + len(_ENVELOPE)
+    return spark.read.text(path).select(J.member(value, "seq", "bigint").alias("seq"), F.substr(value, start, F.length(value) - start).alias("envelope"))

@@ -156,11 +156,14 @@ def build_packages(responses: DataFrame, sources: DataFrame, jobs: DataFrame, si
     )
 
 
-def package_envelope_struct(
+def package_envelope_json(
     package: Column, table_name: Column, package_number: Column, packages_total: Column,
     uid: Column | None = None, load_date: Column | None = None,
 ) -> Column:
-    """The package-stage envelope. Earlier logs, the job uid and the size are not carried over."""
+    """JSON text of the package-stage envelope. Earlier logs, the job uid and the size are not carried over.
+
+    The package's own text becomes the envelope's data, so a package may be of any size.
+    """
     meta = [table_name.alias("table_name")]
     if uid is not None:
         meta.append(uid.alias("package_uid"))
@@ -168,26 +171,17 @@ def package_envelope_struct(
     fields = [F.lit("package").alias("stage")]
     if load_date is not None:
         fields += [ntz_text(load_date).alias("start_time"), ntz_text(load_date).alias("end_time")]
-    fields += [
-        J.parse(package).alias("data"),
-        F.lit(PACKAGE_MESSAGE).alias("logs"),
-        F.struct(*meta).alias("meta"),
-    ]
-    return F.struct(*fields)
-
-
-def envelope_json(envelope: Column) -> Column:
-    """JSON text of an envelope, keeping fields whose value is null."""
-    return F.to_json(envelope, {"ignoreNullFields": "false"})
+    rest = F.struct(F.lit(PACKAGE_MESSAGE).alias("logs"), F.struct(*meta).alias("meta"))
+    return J.object_text(F.struct(*fields), "data", J.normal_text(package), rest)
 
 
 def package_envelopes(store: DataFrame) -> DataFrame:
     """The package-stage envelope of each stored package."""
-    env = package_envelope_struct(
+    env = package_envelope_json(
         F.col("package"), F.col("table_name"), F.col("package_number"), F.col("packages_total"),
         uid=F.col("uid"), load_date=F.col("load_date"),
     )
-    return store.select("uid", envelope_json(env).alias("envelope"))
+    return store.select("uid", env.alias("envelope"))
 
 
 def collect_package_envelopes(responses: DataFrame, sources: DataFrame, jobs: DataFrame, size: int) -> DataFrame:
@@ -197,13 +191,13 @@ def collect_package_envelopes(responses: DataFrame, sources: DataFrame, jobs: Da
     pipeline itself keeps one row per package.
     """
     packages = build_packages(responses, sources, jobs, size)
-    env = package_envelope_struct(
+    env = package_envelope_json(
         F.col("package"), F.col("table_name"), F.col("package_number"), F.col("packages_total")
     )
     per_batch = (
         packages.select(
             F.col("job_uid").alias("job_key"), "table_name",
-            F.struct("package_number", envelope_json(env).alias("text")).alias("item"),
+            F.struct("package_number", env.alias("text")).alias("item"),
         )
         .groupBy(*BATCH)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))

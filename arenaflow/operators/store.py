@@ -38,8 +38,9 @@ def package_records(store: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def unread_packages(store: DataFrame) -> DataFrame:
-    """Packages that give no records since their text is not a JSON array, or one of its records exceeds 128 MiB."""
-    unread = F.col("package").isNotNull() & J.array_length("package").isNull()
+    """Packages that don't give all their records: their text is not a JSON array, or some records exceed 128 MiB."""
+    n = J.array_length("package")
+    unread = F.col("package").isNotNull() & (n.isNull() | (J.is_large("package") & (n < F.json_array_length("package"))))
     return store.filter(unread).select("uid", "job_id", "table_name", "package_number", "load_date", F.octet_length("package").alias("bytes"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arenaflow.functions import json as J
 from arenaflow.functions.ids import uuid_from
 from arenaflow.operators import packaging as P
-from arenaflow.operators.envelopes import object_lines
+from arenaflow.operators.envelopes import data_records, parsed_lines
 from arenaflow.operators.jobs import job_ids
 from arenaflow.operators.records import explode_elements, rejected_responses
 from arenaflow.operators.retention import expire_packages as expire
@@ -200,38 +200,39 @@ def reject_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def extract_line_packages(lines: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Packages of extract-stage envelope lines, and the lines rejected.
+    """Packages of extract-stage envelope lines, and the lines rejected, with the reason.
 
     Identical lines count once, at their lowest seq. The package size is
     ``meta.data_package_size`` (a JSON integer or a string holding one, at
     least 1); ``data`` as an array gives its elements, as an object one record.
     """
     first = lines.groupBy("line").agg(F.min("seq").alias("seq"))
-    objs = object_lines(first)
     env = F.col("env")
     meta = J.field(env, "meta")
-    data = J.field(env, "data")
-    elements = F.when(J.as_array(data).isNotNull(), J.as_array(data)).when(J.is_object(data), F.array(data))
-    shaped = objs.filter(J.to_string(J.field(env, "stage")) == "extract").select(
-        "seq", "line",
+    shaped = parsed_lines(first).select(
+        "seq", "line", J.is_object(env).alias("is_object"), J.to_string(J.field(env, "stage")).alias("stage"),
         J.to_bigint(J.field(meta, "data_package_size")).alias("size"),
         J.to_string(J.field(meta, "table_name")).alias("table_name"),
         J.to_string(J.field(meta, "job_uid")).alias("job_uid"),
-        elements.alias("elements"),
+        data_records(F.col("line"), env).alias("elements"),
     )
-    good = (F.col("size") >= 1) & F.col("elements").isNotNull()
-    rejects = shaped.filter(~F.coalesce(good, F.lit(False))).select("seq", "line")
-    usable = shaped.filter(good)
+    reason = (
+        F.when(~F.col("is_object"), "json").when(~F.col("stage").eqNullSafe(F.lit("extract")), "stage")
+        .when(F.col("elements").isNull(), "data").when(~F.coalesce(F.col("size") >= 1, F.lit(False)), "package size")
+    )
+    shaped = shaped.withColumn("reason", reason)
+    rejects = shaped.filter(F.col("reason").isNotNull()).select("seq", "line", "reason")
+    usable = shaped.filter(F.col("reason").isNull()).withColumn("line_digest", F.sha2("line", 256))
     recs = explode_elements(
         usable.withColumn("n", F.size("elements").cast("bigint")), F.col("elements"),
-        ["seq", "size", "table_name", "job_uid", "n"],
+        ["seq", "line_digest", "size", "table_name", "job_uid", "n"],
     )
     grouped = recs.groupBy(
-        "seq", "table_name", "job_uid", "size", "n", F.floor(F.col("position") / F.col("size")).cast("bigint").alias("package_number")
+        "seq", "line_digest", "table_name", "job_uid", "size", "n", F.floor(F.col("position") / F.col("size")).cast("bigint").alias("package_number")
     ).agg(F.sort_array(F.collect_list(F.struct("position", F.to_json("rec").alias("text")))).alias("items"))
     ids = job_ids(jobs)
     packages = grouped.join(ids, F.lower(F.trim(grouped["job_uid"])) == ids["job_key"], "left").select(
-        "seq", "package_number", "table_name", "job_id",
+        "seq", "line_digest", "package_number", "table_name", "job_id",
         F.expr("(n - 1) div size + 1").alias("packages_total"),
         F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["text"]), ","), F.lit("]")).alias("package"),
     )
@@ -252,7 +253,8 @@ def package_extract_envelopes(spark: SparkSession, data_dir: str, out_dir: str |
     write_table(rejects, ctx.path("rejects"))
     packages = write_table(packages, ctx.path("packages"))
     new_rows = packages.select(
-        uuid_from(F.lit("line-package"), F.col("seq"), F.col("package_number")).alias("uid"),
+        # By the line itself: another capture may number other lines alike.
+        uuid_from(F.lit("line-package"), F.col("line_digest"), F.col("package_number")).alias("uid"),
         "job_id", "package", "table_name", "package_number", "packages_total",
     )
     stamp = F.lit(now.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
@@ -263,9 +265,9 @@ def package_extract_envelopes(spark: SparkSession, data_dir: str, out_dir: str |
         packages.groupBy("seq")
         .agg(F.sort_array(F.collect_list(F.struct(
             "package_number",
-            P.envelope_json(P.package_envelope_struct(F.col("package"), F.col("table_name"), F.col("package_number"),
-                                                      F.col("packages_total"))).alias("text")))).alias("items"))
+            P.package_envelope_json(F.col("package"), F.col("table_name"), F.col("package_number"), F.col("packages_total")).alias("text"))))
+            .alias("items"))
         .select("seq", F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["text"]), ","), F.lit("]")).alias("envelopes"))
     )
     write_table(envelopes, ctx.path("package_envelopes"))
-    return packages
+    return packages.drop("line_digest")

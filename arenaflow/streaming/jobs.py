@@ -60,7 +60,7 @@ def route_envelopes(lines: DataFrame, out: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         prepare(batch.sparkSession)
         parsed = E.parsed_lines(batch)
-        good = parsed.filter(J.is_object(F.col("env"))).select("seq", *E.unpack(F.col("env")))
+        good = parsed.filter(J.is_object(F.col("env"))).select("seq", *E.unpack(F.col("line"), F.col("env")))
         bad = parsed.filter(~J.is_object(F.col("env"))).select("seq", "line")
         good.write.mode("overwrite").parquet(f"{out}/envelopes/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
