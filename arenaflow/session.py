@@ -27,10 +27,10 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the output root."""
+def new_run_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A fresh folder for one run of a job, under ``root`` or else the output root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{output_root(spark)}/arenaflow/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root or f'{output_root(spark)}/arenaflow'}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -144,8 +144,8 @@ def _strict_json(text):
         return None, False
 
 
-def packages(data_dir: str, size: int) -> dict[tuple, dict]:
-    """Packages of the fetched responses, keyed by (job_uid, table_name, package_number); uid left out."""
+def packages(data_dir: str, size: int, arrived=lambda response: True) -> dict[tuple, dict]:
+    """Packages of the fetched responses that ``arrived``, keyed by (job_uid, table_name, package_number); uid left out."""
     fanout = {s["table_name"] for s in rows(data_dir, "api_sources") if "<id>" in s["url"]}
     ids: dict[str, int] = {}
     for j in rows(data_dir, "etl_jobs"):
@@ -154,7 +154,7 @@ def packages(data_dir: str, size: int) -> dict[tuple, dict]:
             ids[k] = min(ids.get(k, j["id"]), j["id"])
     winners: dict[tuple, dict] = {}
     for r in rows(data_dir, "api_responses"):
-        if not r["ok"]:
+        if not r["ok"] or not arrived(r):
             continue
         key = (r["job_uid"].strip(" ").lower(), r["table_name"], r["url"])
         rank = (r["end_time"], (0,) if r["body"] is None else (1, r["body"].encode()))
