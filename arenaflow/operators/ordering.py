@@ -32,6 +32,13 @@ def exclusive_running_sum(
     ``order_cols`` must order the rows of a group totally (ascending, NULLs
     first). Group columns must not be NULL.
     """
+    return exclusive_running_sums(df, group_cols, order_cols, {value_col: out_col}, slices)
+
+
+def exclusive_running_sums(
+    df: DataFrame, group_cols: list[str], order_cols: list[str | Column], sums: dict[str, str], slices: int | None = None
+) -> DataFrame:
+    """Like :func:`exclusive_running_sum` for several columns at once: ``sums`` names the output of each value column."""
     n = slices or shuffle_partitions(df.sparkSession)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
     # The slice ids feed two branches below; materializing them once keeps both on
@@ -40,17 +47,14 @@ def exclusive_running_sum(
     inside = Window.partitionBy(_SLICE, *group_cols).orderBy(*keys[len(group_cols):]).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = ranged.withColumn("_local_before", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
-    totals = ranged.groupBy(_SLICE, *group_cols).agg(F.sum(value_col).alias("_slice_total"))
+    before = lambda value, window: F.coalesce(F.sum(value).over(window), F.lit(0))
+    local = ranged.withColumns({f"_local_{out}": before(value, inside) for value, out in sums.items()})
+    totals = ranged.groupBy(_SLICE, *group_cols).agg(*[F.sum(value).alias(f"_total_{out}") for value, out in sums.items()])
     earlier = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        _SLICE, *group_cols, F.coalesce(F.sum("_slice_total").over(earlier), F.lit(0)).alias("_slice_before")
-    )
-    return (
-        local.join(offsets, [_SLICE, *group_cols])
-        .withColumn(out_col, (F.col("_local_before") + F.col("_slice_before")).cast("bigint"))
-        .drop(_SLICE, "_local_before", "_slice_before")
-    )
+    offsets = totals.select(_SLICE, *group_cols, *[before(f"_total_{out}", earlier).alias(f"_slice_{out}") for out in sums.values()])
+    joined = local.join(offsets, [_SLICE, *group_cols])
+    joined = joined.withColumns({out: (F.col(f"_local_{out}") + F.col(f"_slice_{out}")).cast("bigint") for out in sums.values()})
+    return joined.drop(_SLICE, *[f"{part}_{out}" for part in ("_local", "_slice") for out in sums.values()])
 
 
 def dense_rank_by_order(
