@@ -6,11 +6,44 @@ that triple identifies a response.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arenaflow.operators.broadcast import bounded_broadcast
+from arenaflow.session import materialize, shuffle_partitions
+
 RESPONSE_KEY = ["job_uid", "start_time", "url"]
 BATCH_KEY = ["job_key", "table_name"]
+#: Keys held by several responses that are sent to every task, at about 200 bytes each; more are joined by a shuffle.
+MOST_SHARED_KEYS = 1_000_000
+
+
+def one_of_each(responses: DataFrame, key: list[Column | str], order: list[str] | None = None) -> DataFrame | None:
+    """Per ``key``, the row with the greatest values of ``order``, or any one.
+
+    Few keys occur more than once. Only these are gathered, with the place of
+    the row that stays; all rows are then filtered where they are read, so no
+    body is shuffled. None when the rows have no place, because they don't
+    come straight from files, or when they lie in fewer pieces than a shuffle
+    would give: then a shuffle is what spreads the work on their bodies.
+    """
+    if responses.rdd.getNumPartitions() < shuffle_partitions(responses.sparkSession):
+        return None
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    try:
+        placed = responses.withColumns({"_key": F.struct(*key), "_place": place})
+    except AnalysisException:
+        return None
+    if order:  # its columns may be large, so only rows of shared keys are compared by them
+        shared = materialize(placed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("_key"))
+        rivals = placed.join(bounded_broadcast(shared, MOST_SHARED_KEYS), "_key", "left_semi")
+    else:
+        rivals = placed
+    last = F.max(F.struct(*(order or []), "_place"))["_place"]
+    kept = rivals.groupBy("_key").agg(last.alias("_kept"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    kept = bounded_broadcast(materialize(kept), MOST_SHARED_KEYS)
+    return placed.join(kept, "_key", "left").filter("_kept is null or _kept = _place").select(*responses.columns)
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -20,7 +53,8 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     this step; callers filter first so the predicate reaches the scan and the
     dedupe sees fewer rows.
     """
-    return responses.dropDuplicates(RESPONSE_KEY)
+    distinct = one_of_each(responses, RESPONSE_KEY)
+    return responses.dropDuplicates(RESPONSE_KEY) if distinct is None else distinct
 
 
 def job_key(col: str = "job_uid"):
@@ -31,13 +65,17 @@ def job_key(col: str = "job_uid"):
 def latest_ok_per_url(responses: DataFrame) -> DataFrame:
     """Per batch and url, the ok response that counts: the latest end_time, then greatest body.
 
-    An aggregate with a partial (map-side) step: a url fetched many times
-    is reduced before the shuffle, and only one body per url crosses it.
+    Where responses are not read from files, this is an aggregate with a partial
+    (map-side) step: a url fetched many times is reduced before the shuffle.
     """
+    columns = ["job_key", "table_name", "url", "parent_id", "body", "end_time", "start_time", "job_uid"]
+    ok = responses.filter(F.col("ok"))
+    latest = one_of_each(ok, [job_key().alias("job_key"), "table_name", "url"], ["end_time", "body", "start_time", "parent_id", "job_uid"])
+    if latest is not None:
+        return latest.withColumn("job_key", job_key()).select(*columns)
     winner = F.max(F.struct("end_time", "body", "start_time", "parent_id", "job_uid")).alias("w")
     return (
-        responses.filter(F.col("ok"))
-        .groupBy(job_key().alias("job_key"), "table_name", "url")
+        ok.groupBy(job_key().alias("job_key"), "table_name", "url")
         .agg(winner)
         .select(
             "job_key",
