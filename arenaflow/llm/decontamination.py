@@ -83,26 +83,30 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAG
 
     ``docs`` has ``doc_id, text``, ``items`` has ``item_id, text``. ``covered``
     counts the item's marked tokens. NULL and empty texts, and items of fewer
-    than five tokens, match nothing. Rows that repeat an id count as one text
-    holding the matches of all.
+    than five tokens, match nothing. Documents that repeat an id count as one
+    text holding the matches of all. Of items that repeat an id, every text is
+    looked for, and the one covered best is returned.
     """
     kinds = dict(docs.dtypes)["doc_id"], dict(items.dtypes)["item_id"]
-    wanted = items.select("item_id", "text").filter("item_id is not null").dropDuplicates(["item_id"]).mapInArrow(
-        _seeds("item_id"), f"item_id {kinds[1]}, seed bigint, item_id_at bigint, item_id_tokens bigint"
+    named = items.filter("item_id is not null").select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item"), "text")
+    wanted = named.dropDuplicates(["item"]).mapInArrow(
+        _seeds("item"), f"item struct<item_id:{kinds[1]},text:bigint>, seed bigint, item_at bigint, item_tokens bigint"
     )
     allowed = hash_filter(wanted, "seed", _FILTER_SIZE)
     found = docs.select("doc_id", "text").filter("text is not null").mapInArrow(
         _seeds("doc_id", allowed), f"doc_id {kinds[0]}, seed bigint, doc_id_at bigint, doc_id_tokens bigint"
     )
-    pairs = found.join(wanted, "seed").groupBy("doc_id", "item_id").agg(
-        F.first("item_id_tokens").alias("item_tokens"),
-        F.collect_set(F.struct(F.col("doc_id_at").alias("d"), F.col("item_id_at").alias("i"))).alias("matches"),
+    pairs = found.join(wanted, "seed").groupBy("doc_id", "item").agg(
+        F.first("item_tokens").alias("item_tokens"),
+        F.collect_set(F.struct(F.col("doc_id_at").alias("d"), F.col("item_at").alias("i"))).alias("matches"),
     )
     places = F.size(F.array_distinct(F.col("matches.i")))
     enough = pairs.filter(places * SEED >= F.col("item_tokens") * coverage)
-    return enough.withColumn("covered", _marked("matches")).withColumn("coverage", F.col("covered") / F.col("item_tokens")).filter(
-        F.col("coverage") >= coverage
-    ).select("doc_id", "item_id", "item_tokens", "covered", "coverage")
+    marked = enough.withColumn("covered", _marked("matches")).withColumn("coverage", F.col("covered") / F.col("item_tokens"))
+    best = F.max(F.struct("coverage", "covered", "item_tokens")).alias("best")
+    return marked.filter(F.col("coverage") >= coverage).groupBy("doc_id", "item.item_id").agg(best).select(
+        "doc_id", "item_id", "best.item_tokens", "best.covered", "best.coverage"
+    )
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE) -> DataFrame:

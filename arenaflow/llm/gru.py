@@ -21,7 +21,7 @@ def new_parameters(counts: np.ndarray, others: float) -> Parameters:
     rng = np.random.default_rng(7)
     classes = -(-len(counts) // PER_CLASS)
     table = np.full(classes * PER_CLASS, 1e-6)
-    table[:len(counts)] = counts
+    table[:len(counts)] = np.maximum(counts, 1e-6)  # words without a count keep a chance
     table = table.reshape(classes, PER_CLASS)
     mass = np.append(table.sum(axis=1), others + 0.5)
     draw = lambda *shape: rng.normal(0, shape[-2] ** -0.5, shape)

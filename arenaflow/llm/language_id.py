@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arenaflow.llm.words import slices
+from arenaflow.llm.words import free_name, slices
 
 #: Labelled documents the model is fitted on, about; they are drawn by a hash of their id.
 LABELLED = 20_000
+#: Fewest labelled documents drawn of each language, where it has as many.
+OF_EACH = 500
 #: Words the model knows of each language.
 VOCABULARY = 20_000
 LONGEST = 5
@@ -59,15 +61,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_model(labelled: DataFrame, sample: int = LABELLED, vocabulary: int = VOCABULARY) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id, text, lang``); rows without text or language are left out.
 
-    At most about ``sample`` documents are read and ``vocabulary`` words kept
-    per language, so the model's size does not grow with the corpus.
+    About ``sample`` documents are read, or more where a language would have
+    fewer than ``OF_EACH`` among them, and ``vocabulary`` words kept per
+    language, so the model's size does not grow with the corpus.
     """
     labelled = labelled.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, sample / max(1, labelled.count()))
-    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    share = sample / max(1, sum(sizes.values()))
+    shares = [(lang, float(max(share, OF_EACH / n))) for lang, n in sizes.items()]
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.lit(2.0**63)
+    of_lang = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+    drawn = labelled.join(F.broadcast(of_lang), "lang").filter(place < F.col("share"))
     counts = drawn.mapInArrow(_count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    best = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    rows = counts.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= vocabulary).drop("rank").collect()
+    # The best of each slice first, so that the last step sees a bounded number of words, however many there are.
+    for slice_of in ([F.xxhash64("word") % 16], []):
+        best = Window.partitionBy("lang", *slice_of).orderBy(F.desc("n"), "word")
+        counts = counts.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= vocabulary).drop("rank")
+    rows = counts.collect()
     languages = sorted({r.lang for r in rows})
     place = {lang: i for i, lang in enumerate(languages)}
     words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -141,9 +151,13 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """``docs`` whose language can be told with a score of ``least`` or more, all columns kept."""
-    told = language_of(docs["text"], model)
-    return docs.withColumn("_told", told).filter(F.col("_told.lang") != UNDETERMINED).filter(F.col("_told.score") >= least).select(*docs.columns)
+    """``docs`` whose language can be told with a score of ``least`` or more, all columns kept.
+
+    NULL texts and those without letters go; repeated rows stay or go alike.
+    """
+    name = free_name(docs, "told")
+    told = docs.withColumn(name, language_of(docs["text"], model))
+    return told.filter(F.col(name)["lang"] != UNDETERMINED).filter(F.col(name)["score"] >= least).drop(name)
 
 
 def held_out(fold: int, folds: int) -> Column:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arenaflow.llm.words import word_count
+from arenaflow.llm.words import free_name, word_count
 from arenaflow.operators.ordering import exclusive_running_sum
 from arenaflow.session import materialize
 
@@ -122,10 +122,11 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     limits = timed.withColumn("_turns", turns(cut, most)).groupBy(F.col("source").alias("_source")).agg(
         *[F.max(F.when(F.col("_turns") > k, spot)).alias(f"_last{k}") for k in range(math.ceil(most))]
     )
-    here = F.struct(place(), F.col("doc_id"))
-    taken = sum((F.coalesce(here <= F.col(f"_last{k}"), F.lit(False)).cast("int") for k in range(math.ceil(most))), F.lit(0))
-    repeated = docs.join(limits, docs["source"].eqNullSafe(limits["_source"])).filter(word_count(F.col("text")) > 0)
-    return repeated.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), taken))).select(*[docs[c] for c in docs.columns])
+    here = F.struct(place(), docs["doc_id"])
+    taken = sum((F.coalesce(here <= limits[f"_last{k}"], F.lit(False)).cast("int") for k in range(math.ceil(most))), F.lit(0))
+    repeated = docs.join(limits, docs["source"].eqNullSafe(limits["_source"])).filter(word_count(docs["text"]) > 0)
+    turn = free_name(docs, "turn")
+    return repeated.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), taken)).alias(turn)).drop(turn)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import itertools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,7 @@ _MARKS = "!#$%&*+,-./:;=?@|)]}"
 #: Byte-level vocabularies write printable Latin-1 bytes as themselves and the n-th other byte as character 256 + n.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTES = {b: b if b in _PRINTED else 256 + sum(x not in _PRINTED for x in range(b)) for b in range(256)}
+_GAP = chr(_BYTES[32])
 #: About 200 MB.
 _REMEMBERED = 1_000_000
 #: What a Python worker keeps of these between tasks.
@@ -62,6 +64,8 @@ class PieceEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.letter = "H" if self.kind.itemsize == 2 else "I"
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
@@ -70,8 +74,8 @@ class PieceEncoder:
 
     def _word(self, word: str) -> bytes:
         """The ids of a space and letters, which are one unit to the tokenizer's model."""
-        written = f" {word}".encode().decode("latin-1").translate(_BYTES)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(written)], self.kind).tobytes()
+        written = _GAP + (word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES))
+        return array(self.letter, [token.id for token in self.tokenizer.model.tokenize(written)]).tobytes()
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces: each word once, and the marks behind it apart, which are tokens of their own."""
@@ -98,7 +102,12 @@ class PieceEncoder:
             self.ids = dict(itertools.islice(self.ids.items(), kept))
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian numbers of ``kind``."""
+        """The ids of ``text`` as little-endian numbers of ``kind``.
+
+        A text that holds one of the tokenizer's added tokens is encoded whole, since these cut it in ways of their own.
+        """
+        if any(token in text for token in self.added):
+            return self._ids([text])[0]
         first, *rest = text.replace("\n", " \n").split(" ")
         new = set(rest).difference(self.ids)
         if _ODD.match(first) or any(map(_ODD.match, new)):

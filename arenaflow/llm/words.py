@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The same white space, for Spark's and Python's regular expressions.
@@ -30,6 +30,14 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def word_array(text: Column) -> Column:
     """The words of a text column as an array; empty for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP_PATTERN), "")
