@@ -9,6 +9,8 @@ two short softmaxes instead of one over the vocabulary.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 
 PER_CLASS = 64
@@ -95,37 +97,55 @@ def _output(model: Parameters, states: np.ndarray, words: np.ndarray, grads: Par
 
 
 def lanes(lengths: np.ndarray, most: int = 512) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """Place texts one after another in parallel lanes: ``(lane, first step, steps, number of lanes)``."""
-    before = np.cumsum(lengths) - lengths
-    size = max(int(lengths.max()), int(lengths.sum()) // most, 1)
-    lane = before // size
-    first = np.unique(lane, return_index=True)
-    lane = np.searchsorted(first[0], lane)
-    start = before - before[first[1]][lane]
-    return lane, start, int((start + lengths).max()), len(first[0])
+    """Place texts one after another in parallel lanes: ``(lane, first step, steps, number of lanes)``.
+
+    The longest text sets how many steps are needed. Texts are placed longest
+    first, each in the emptiest lane, so that hardly more steps are taken.
+    """
+    width = min(most, max(1, -(-int(lengths.sum()) // int(lengths.max()))))
+    lane, start = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    free = [(0, k) for k in range(width)]
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        used, k = free[0]
+        lane[i], start[i] = k, used
+        heapq.heapreplace(free, (used + int(lengths[i]), k))
+    return lane, start, max(free)[0], width
 
 
-def layout(words: np.ndarray, rows: np.ndarray, end: int, most: int = 512) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(inputs, targets, owners)``, steps x lanes: each text's words and its end; -1 where a lane is empty.
+def stream(words: np.ndarray, rows: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(inputs, targets, owners, places)`` of all words in order, each text followed by its end.
 
-    The input of a text's first step is -1, which also clears the state.
+    The input of a text's first word is -1, which also clears the state.
     """
     lengths = np.diff(rows) + 1
-    lane, start, steps, width = lanes(lengths, most)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
+    owners = np.repeat(np.arange(len(lengths)), lengths)
     first = np.cumsum(lengths) - lengths
-    at = np.arange(len(owner)) - first[owner]
-    flat = np.full(len(owner), end)
-    flat[at < lengths[owner] - 1] = words
+    places = np.arange(len(owners)) - first[owners]
+    targets = np.full(len(owners), end)
+    targets[places < lengths[owners] - 1] = words
+    inputs = np.append(-1, targets[:-1])
+    inputs[first] = -1
+    return inputs, targets, owners, places
+
+
+def layout(words: np.ndarray, rows: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(inputs, targets, owners)``, steps x lanes, with every text whole in one lane; -1 where a lane is empty."""
+    lane, start, steps, width = lanes(np.diff(rows) + 1)
+    given, wanted, owner, places = stream(words, rows, end)
     inputs, targets, owners = (np.full((steps, width), -1) for _ in range(3))
-    where = start[owner] + at, lane[owner]
-    targets[where], owners[where] = flat, owner
-    before = np.append(-1, flat[:-1])
-    before[first] = -1
-    inputs[where] = before
+    where = start[owner] + places, lane[owner]
+    inputs[where], targets[where], owners[where] = given, wanted, owner
     return inputs, targets, owners
 
 
+def strips(words: np.ndarray, rows: np.ndarray, end: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(inputs, targets)``, steps x lanes: all texts as one stream, cut into ``width`` lanes of equal length."""
+    given, wanted, _, _ = stream(words, rows, end)
+    steps = -(-len(given) // width)
+    fill = (0, steps * width - len(given))
+    return tuple(np.pad(part, fill, constant_values=-1).reshape(width, steps).T for part in (given, wanted))
+
+
 def log_likelihood(model: Parameters, words: np.ndarray, rows: np.ndarray, end: int, window: int = 64) -> np.ndarray:
     """Natural log probability of each text with its end. The state goes on from window to window."""
     inputs, targets, owners = layout(words, rows, end)
@@ -142,9 +162,15 @@ def log_likelihood(model: Parameters, words: np.ndarray, rows: np.ndarray, end:
     return out
 
 
-def train(model: Parameters, words: np.ndarray, rows: np.ndarray, end: int, window: int = 32, rate: float = 0.01) -> Parameters:
-    """One pass of truncated backpropagation through time over the texts, with Adam's steps."""
-    inputs, targets, _ = layout(words, rows, end, 64)
+def train(
+    model: Parameters, words: np.ndarray, rows: np.ndarray, end: int, window: int = 32, width: int = 256, rate: float = 0.01
+) -> Parameters:
+    """One pass of truncated backpropagation through time over all words of the texts, with Adam's steps.
+
+    ``width`` places of the texts are read side by side. The state goes on from
+    window to window, and is lost only where the texts are cut into lanes.
+    """
+    inputs, targets = strips(words, rows, end, width)
     model = {k: v.copy() for k, v in model.items()}
     mean, power = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
     state = np.zeros((inputs.shape[1], STATES), np.float32)
@@ -153,32 +179,35 @@ def train(model: Parameters, words: np.ndarray, rows: np.ndarray, end: int, wind
         grads = {k: np.zeros_like(v) for k, v in model.items()}
         embedded = np.concatenate([model["embed"], np.zeros((1, INPUTS), np.float32)])[part]
         gates = embedded @ model["take"] + model["bias"]
-        steps, states = [], np.empty((*part.shape, STATES), np.float32)
+        befores, states, keep, reset, new, held = np.empty((6, *part.shape, STATES), np.float32)
         for t, given in enumerate(part):
-            before = state * (given >= 0)[:, None]
-            state, *rest = _step(gates[t], before, model["carry"])
-            states[t] = state
-            steps.append((before, *rest))
+            befores[t] = state * (given >= 0)[:, None]
+            states[t], keep[t], reset[t], new[t], held[t] = _step(gates[t], befores[t], model["carry"])
+            state = states[t]
         real = wanted >= 0
         _, back = _output(model, states[real], wanted[real], grads)
         errors = np.zeros_like(states)
         errors[real] = back
-        to_gates, later = np.zeros_like(gates), np.zeros_like(state)
+        # How the parts of a step answer to an error in its state, for the whole window at once.
+        by_keep, by_new, by_reset = (befores - new) * keep * (1 - keep), (1 - keep) * (1 - new * new), held * reset * (1 - reset)
+        to_gates, to_held, later = np.empty_like(gates), np.empty_like(gates), np.zeros_like(state)
         for t in range(len(part) - 1, -1, -1):
-            before, keep, reset, new, held = steps[t]
             error = errors[t] + later
-            inner = error * (1 - keep) * (1 - new * new)
-            d_keep = error * (before - new) * keep * (1 - keep)
-            d_reset = inner * held * reset * (1 - reset)
-            to_gates[t] = np.concatenate([d_keep, d_reset, inner], axis=1)
-            to_held = np.concatenate([d_keep, d_reset, inner * reset], axis=1)
-            grads["carry"] += before.T @ to_held
-            later = (error * keep + to_held @ model["carry"].T) * (part[t] >= 0)[:, None]
+            inner = error * by_new[t]
+            to_held[t, :, :STATES] = error * by_keep[t]
+            to_held[t, :, STATES:2 * STATES] = inner * by_reset[t]
+            to_held[t, :, 2 * STATES:] = inner * reset[t]
+            to_gates[t, :, 2 * STATES:] = inner
+            later = (error * keep[t] + to_held[t] @ model["carry"].T) * (part[t] >= 0)[:, None]
+        to_gates[:, :, :2 * STATES] = to_held[:, :, :2 * STATES]
         flat = to_gates.reshape(-1, 3 * STATES)
+        grads["carry"] += befores.reshape(-1, STATES).T @ to_held.reshape(-1, 3 * STATES)
         grads["take"] += embedded.reshape(-1, INPUTS).T @ flat
         grads["bias"] += flat.sum(axis=0)
-        seen = part.ravel() >= 0
-        np.add.at(grads["embed"], part.ravel()[seen], (flat @ model["take"].T)[seen])
+        order = np.argsort(part, axis=None, kind="stable")
+        given, first = np.unique(part.ravel()[order], return_index=True)
+        by_word = np.add.reduceat((flat @ model["take"].T)[order], first)
+        grads["embed"][given[given >= 0]] = by_word[given >= 0]
         count = max(1, int(real.sum()))
         for k, grad in grads.items():
             grad /= count

@@ -90,13 +90,13 @@ def fit(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Parame
         start = context.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, weight = 0.0, 0
+            fitted, weight = start.value, 0
             for part in slices(batches, size=_SLICE):
                 hashes, rows = hashed_words(part.column("text"), lower=True)
-                fitted = train(start.value, words.value.numbered(hashes), rows, words.value.end)
-                size = len(hashes) + part.num_rows
-                total, weight = total + size * pack(fitted).astype(float), weight + size
+                fitted = train(fitted, words.value.numbered(hashes), rows, words.value.end)
+                weight += len(hashes) + part.num_rows
             if weight:
+                total = weight * pack(fitted).astype(float)
                 yield pa.record_batch({"place": pa.array(np.arange(len(total))), "total": pa.array(total), "weight": pa.array(np.full(len(total), float(weight)))})
 
         drawn = F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn

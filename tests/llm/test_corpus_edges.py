@@ -106,3 +106,25 @@ def test_rare_languages_are_learned_and_tiny_samples_draw_some(spark):
 def test_a_model_of_no_words_scores_every_word():
     model = gru.new_parameters(np.zeros(3), 0.0)
     assert np.isfinite(gru.log_likelihood(model, np.array([0, 1, 2]), np.array([0, 3]), 3)).all()
+
+
+def test_texts_share_lanes_without_overlap_or_long_gaps():
+    rng = np.random.default_rng(4)
+    lengths = np.append(rng.integers(1, 400, 500), 6000)
+    lane, start, steps, width = gru.lanes(lengths)
+    filled = np.zeros((steps, width), int)
+    for at, first, n in zip(lane, start, lengths):
+        filled[first:first + n, at] += 1
+    assert filled.max() == 1 and filled.sum() == lengths.sum() and filled.mean() > 0.9
+
+
+def test_training_reads_every_word_once_and_scores_do_not_depend_on_neighbours():
+    rng = np.random.default_rng(6)
+    rows = np.append(0, np.cumsum(rng.integers(0, 30, 40)))
+    words = rng.integers(0, 9, rows[-1])
+    _, targets = gru.strips(words, rows, 0, 7)
+    assert np.array_equal(np.bincount(targets[targets >= 0], minlength=9), np.bincount(words, minlength=9) + 40 * (np.arange(9) == 0))
+    model = gru.train(gru.new_parameters(np.full(9, 5.0), 1.0), words, rows, 0, width=7)
+    together = gru.log_likelihood(model, words, rows, 0)
+    alone = [gru.log_likelihood(model, words[a:b], np.array([0, b - a]), 0)[0] for a, b in zip(rows, rows[1:])]
+    assert np.allclose(together, alone, atol=1e-3)
