@@ -1,22 +1,22 @@
-"""Delete lines that stand earlier in the corpus, alone or in runs of any length.
+"""Delete runs of lines that stand earlier in the corpus, of one line or more.
 
-A run of lines is a copy if the same run stands earlier. Each line of such a
-run then stands earlier too, so the longest repeated runs are made up of single
-repeated lines, and comparing lines finds runs of every length without ordering
-the suffixes of the corpus.
+The suffixes of all documents, each from one of its lines to the end, are ranked
+by prefix doubling: ranks by the first 1, 2, 4, ... lines, each from the ranks
+of two halves, until no rank repeats. Suffixes of equal rank are an interval
+with a common prefix. All but the earliest of them begin a later copy of a run.
+A run whose length is no power of two is made up of two that overlap.
 
-Blank lines are the exception, as they stand everywhere. One goes only as part
-of a run that begins with text. The shortest such run reaches from the last line
-with text to the blank line, so a blank line is compared by that line and its
-distance from it.
+Blank lines stand everywhere, so one goes only as part of a run that begins with
+text. It is compared by the last line with text and its distance from it.
 
-What is shuffled are hashes, not lines, and the places of a very frequent line
-are reduced before the shuffle.
+Only suffixes whose rank repeats are ranked further. What is shuffled are
+hashes, not lines, and the places of a very frequent rank are reduced before the
+shuffle. Ranks are only asked whether they are equal, so hashes serve as ranks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenaflow.llm.words import free_name
@@ -35,6 +35,46 @@ def line_ranks(text: Column) -> Column:
     )))
 
 
+def tied_suffixes(suffixes: DataFrame) -> DataFrame:
+    """Suffixes (``doc_id, text_digest, line, rank``) whose rank repeats, and whether each is a later ``copy``."""
+    place = F.struct("doc_id", "line")
+    # Stored, so that the join can split the suffixes of a very frequent rank among tasks.
+    intervals = materialize(suffixes.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(
+        "first < last"
+    ).select("rank", "first"))
+    return materialize(suffixes.join(intervals, "rank").select(*suffixes.columns, (place > F.col("first")).alias("copy")))
+
+
+def repeated_runs(lines: DataFrame) -> DataFrame:
+    """Runs of lines that stand earlier: ``doc_id, text_digest, line, end``, without the line at ``end``.
+
+    ``lines`` holds ``doc_id, text_digest, line, rank``, with equal ranks for equal lines.
+    """
+    document = Window.partitionBy("doc_id", "text_digest").orderBy("line")
+    found, length = None, 1
+    tied = tied_suffixes(lines)
+    while found is None or not tied.isEmpty():
+        runs = tied.filter("copy").select("doc_id", "text_digest", "line", (F.col("line") + length).alias("end"))
+        found = runs if found is None else found.unionByName(runs)
+        second = F.max("rank").over(document.rangeBetween(length, length))
+        longer = tied.withColumn("second", second).filter("second is not null")
+        tied = tied_suffixes(longer.select("doc_id", "text_digest", "line", F.xxhash64("rank", "second").alias("rank")))
+        length *= 2
+    return found
+
+
+def lines_in_runs(runs: DataFrame) -> DataFrame:
+    """Per document of ``runs``, whether each line lies in a run: ``copies``, an array up to the last such line."""
+    before = Window.partitionBy("doc_id", "text_digest").orderBy("line", "end").rowsBetween(Window.unboundedPreceding, -1)
+    known = runs.withColumn("known", F.coalesce(F.max("end").over(before), F.lit(0)))
+    flags = F.concat(
+        F.array_repeat(F.lit(False), F.greatest(F.col("line") - F.col("known"), F.lit(0))),
+        F.array_repeat(F.lit(True), F.greatest(F.col("end") - F.greatest("line", "known"), F.lit(0))),
+    )
+    parts = F.sort_array(F.collect_list(F.struct("line", "end", flags.alias("flags"))))
+    return known.groupBy("doc_id", "text_digest").agg(F.flatten(parts["flags"]).alias("copies"))
+
+
 def delete_repeated_runs(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id, text``, other columns kept) without later copies of runs of one line or more.
 
@@ -43,23 +83,12 @@ def delete_repeated_runs(docs: DataFrame) -> DataFrame:
     Rows without ``doc_id`` stay as they are and make nothing a copy. Rows that
     repeat both id and text are one document.
     """
-    known = docs.filter("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("_text"), "text")
-    lines = known.select("doc_id", "_text", F.posexplode(line_ranks(F.col("text"))).alias("line", "rank"))
-    place = F.struct("doc_id", "line")
-    # Stored, so that the join can split the lines of a very frequent rank among tasks.
-    firsts = materialize(lines.filter("rank is not null").groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter(
-        "first < last"
-    ).select("rank", "first"))
-    copies = lines.join(firsts, "rank", "left").select(
-        "doc_id", "_text", F.struct("line", F.coalesce(place > F.col("first"), F.lit(False)).alias("copy")).alias("line")
-    )
-    marked = copies.groupBy("doc_id", "_text").agg(F.sort_array(F.collect_set("line"))["copy"].alias("_copies")).filter(
-        F.exists("_copies", lambda copy: copy)
-    )
+    known = docs.filter("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text_digest"), "text")
+    lines = known.select("doc_id", "text_digest", F.posexplode(line_ranks(F.col("text"))).alias("line", "rank")).filter("rank is not null")
     digest, copies = free_name(docs, "text_digest"), free_name(docs, "copies")
-    marked = marked.withColumnsRenamed({"_text": digest, "_copies": copies})
+    marked = lines_in_runs(repeated_runs(lines)).withColumnsRenamed({"text_digest": digest, "copies": copies})
     joined = docs.withColumn(digest, F.xxhash64("text")).join(marked, ["doc_id", digest], "left")
-    left = F.filter(F.split("text", "\n"), lambda _, at: ~F.get(F.col(copies), at))
+    left = F.filter(F.split("text", "\n"), lambda _, at: ~F.coalesce(F.get(F.col(copies), at), F.lit(False)))
     text = F.when(F.col(copies).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return joined.withColumn("text", text).select(*docs.columns)
 

@@ -120,6 +120,19 @@ def test_repeated_runs_of_every_length_are_deleted(spark):
     assert {r.doc_id: r.text for r in found} == left and any(not lines[i][k] for i, k in gone)
 
 
+def test_runs_are_found_by_ranks_of_doubled_length(spark):
+    """Lines stand for themselves here: made-up letters, one a line."""
+    texts = {1: "abcdefg", 2: "xbcdefy", 3: "abcdefg"}
+    rows = [(i, i, k, ord(c)) for i, text in texts.items() for k, c in enumerate(text)]
+    runs = repeated_lines.repeated_runs(spark.createDataFrame(rows, "doc_id bigint, text_digest bigint, line int, rank bigint"))
+    found = {(r.doc_id, r.line, r.end) for r in runs.collect()}
+    expected = {(i, k, k + n) for i, text in texts.items() for n in (1, 2, 4) for k in range(len(text) - n + 1)
+                if any(text[k:k + n] in texts[j] for j in range(1, i))}
+    assert found == expected and (2, 1, 5) in found and (3, 3, 7) in found
+    marked = {r.doc_id: r.copies for r in repeated_lines.lines_in_runs(runs).collect()}
+    assert marked == {2: [False, *[True] * 5], 3: [True] * 7}
+
+
 def test_leaks_are_found_in_any_order(spark, docs):
     words = [f"w{i}" for i in range(20)]
     items = spark.createDataFrame([(1, " ".join(words)), (2, "too short"), (3, None)], "item_id bigint, text string")
