@@ -11,7 +11,9 @@ Markup has to come first. An article that a host shows on two pages repeats as
 much as its menu does, and on a host with one page nothing repeats.
 
 A host with very many pages is dealt into sections by a hash of the url, each
-with its own suffix array. What a site puts on its pages shows in each of them.
+with its own suffix array. Runs that stand in several sections are found by a
+shuffle of their hashes, so a page is judged by all pages of its host however
+many there are.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenaflow.llm.shared_files import new_shared_dir
-from arenaflow.llm.words import hashed_words, run_starts, slices
+from arenaflow.llm.words import hashed_words, run_starts, runs, slices
 from arenaflow.session import write_table
 
 #: Words that must repeat in a row on another page, a power of two.
@@ -142,13 +144,26 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "html"):
         made = [page_blocks(html or "") for html in part.column("html").to_pylist()]
         blocks, kinds = (pa.array(side, pa.string()) for side in zip(*made))
-        keep = [part.column(c) for c in ("page_id", "url", "host", "section")]
-        yield pa.record_batch([*keep, blocks, kinds], names=["page_id", "url", "host", "section", "blocks", "kinds"])
+        keep = [part.column(c) for c in ("page_id", "url", "site", "section")]
+        yield pa.record_batch([*keep, blocks, kinds], names=["page_id", "url", "site", "section", "blocks", "kinds"])
 
 
-def repeated_words(texts: pa.Array, run: int = LONG_RUN) -> tuple[np.ndarray, np.ndarray]:
+def _long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every run of ``LONG_RUN`` words of the pages, once for the pages of a section that are read together."""
+    for part in slices(batches, "html"):
+        words, rows = hashed_words(pa.array([page_blocks(html or "")[0] for html in part.column("html").to_pylist()], pa.string()))
+        starts, owners = run_starts(rows, LONG_RUN)
+        if len(starts):
+            found = pa.table({"site": part.column("site").take(pa.array(owners)), "section": part.column("section").take(pa.array(owners)),
+                              "run": runs(words, LONG_RUN)[starts].view(np.int64)})
+            yield from found.group_by(["site", "section", "run"]).aggregate([]).to_batches()
+
+
+def repeated_words(texts: pa.Array, run: int = LONG_RUN, elsewhere: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Which words lie in a run of ``run`` words that another text holds too, and where each text's words start.
 
+    ``elsewhere`` has the hashes of runs that texts not given here hold.
+
     Suffixes of the joined texts are ranked by their first 1, 2, 4, ... words, each time by the ranks of two halves.
     Those of equal rank then share a prefix of ``run`` words.
     """
@@ -167,16 +182,19 @@ def repeated_words(texts: pa.Array, run: int = LONG_RUN) -> tuple[np.ndarray, np
         least, most = np.full(rank.max() + 1, len(texts)), np.full(rank.max() + 1, -1)
         np.minimum.at(least, rank, owners)
         np.maximum.at(most, rank, owners)
-        shared = starts[least[rank] < most[rank]]
+        repeats = least[rank] < most[rank]
+        if elsewhere is not None and len(elsewhere):
+            repeats |= np.isin(runs(words, run)[starts], elsewhere)
+        shared = starts[repeats]
         np.add.at(covered, shared, 1)
         np.add.at(covered, shared + run, -1)
     return np.cumsum(covered)[:-1] > 0, rows
 
 
-def _keep_main(table: pa.Table) -> pa.Table:
-    """Text of each page of a section of a host."""
+def _keep_main(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
+    """Text of each page of a section of a host, given the runs that other sections hold too."""
     blocks = table["blocks"].combine_chunks()
-    repeated, rows = repeated_words(blocks)
+    repeated, rows = repeated_words(blocks, elsewhere=elsewhere["run"].to_numpy().view(np.uint64))
     texts = []
     for page, kinds, at, end in zip(blocks.to_pylist(), table["kinds"].to_pylist(), rows[:-1].tolist(), rows[1:].tolist()):
         lines = page.split("\n") if kinds else []
@@ -207,11 +225,16 @@ def extract_main_text(pages: DataFrame, section_chars: int = SECTION_CHARS) -> D
     large = named.groupBy("host").agg(F.expr(f"sum(length(html)) div {section_chars} + 1").alias("sections")).filter("sections > 1")
     # Written first, so that its size is known and the pages need no shuffle to meet it while it is small.
     large = write_table(large, new_shared_dir(pages.sparkSession, "large-hosts"))
-    dealt = named.join(large, "host", "left").withColumn("section", F.expr("coalesce(pmod(xxhash64(url, page_id), sections), 0)"))
+    section = F.expr("coalesce(pmod(xxhash64(url, page_id), sections), 0)").alias("section")
+    dealt = named.join(large, "host", "left").select("page_id", "url", "html", F.xxhash64("host").alias("site"), section, "sections")
+    found = dealt.filter("sections > 1").select("site", "section", "html").mapInArrow(_long_runs, "site bigint, section bigint, run bigint")
+    holders = Window.partitionBy("site", "run")
+    several = F.min("section").over(holders) < F.max("section").over(holders)
+    elsewhere = found.withColumn("several", several).filter("several").select("site", "section", "run")
     kind = pages.schema["page_id"].dataType.simpleString()
-    read = dealt.select("page_id", "url", "html", "host", "section").mapInArrow(
-        _read_pages, f"page_id {kind}, url string, host string, section bigint, blocks string, kinds string")
-    return read.groupBy("host", "section").applyInArrow(
+    read = dealt.select("page_id", "url", "html", "site", "section").mapInArrow(
+        _read_pages, f"page_id {kind}, url string, site bigint, section bigint, blocks string, kinds string")
+    return read.groupBy("site", "section").cogroup(elsewhere.groupBy("site", "section")).applyInArrow(
         _keep_main, f"page_id {kind}, url string, text string, n_words bigint, n_repeated bigint")
 
 

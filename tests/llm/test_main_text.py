@@ -66,3 +66,13 @@ def test_pages_without_an_article_are_judged_by_their_host(spark):
         assert texts[11] == texts[12] == "" and texts[13] == long.strip()
         assert texts[3] == ""  # the page is there twice, so all of it repeats
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_the_size_of_sections_changes_no_result(spark):
+    """Two pages share a text that no third one has, so they rarely lie in the same small section."""
+    rng = random.Random(2)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) for _ in range(20)]
+    rows = [(i, f"https://{'ab'[i % 4 == 3]}.example/{i}", f"{MENU}<p>{own[i // 2]}</p><p>{own[i % 20]} {i}</p>") for i in range(40)]
+    pages = spark.createDataFrame([*rows, (None, None, "<p>alone")], "page_id bigint, url string, html string")
+    whole, dealt = (sorted(map(str, extract_main_text(pages, chars).collect())) for chars in (4 << 20, 400))
+    assert whole == dealt and len(whole) == 41
