@@ -40,6 +40,21 @@ def test_resume_completes_any_partial_store(spark, odd_tables, scratch_dir):
         assert _rows(again, PACKAGE_COLUMNS) == _rows(full, PACKAGE_COLUMNS), name
 
 
+def test_bodies_are_not_sorted_to_be_packaged(spark, odd_tables):
+    """Joins sort only narrow tables, and numbering records carries no bodies."""
+    t = odd_tables
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        packages, split = plan(build_packages(t.api_responses, t.api_sources, t.etl_jobs, 50)), plan(split_packages(t.api_responses, 7))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "body" in packages and "body" not in split
+    sorts = [line for line in packages.splitlines() if "SortMergeJoin" in line]
+    assert sorts and not any("url" in line for line in sorts)
+    assert packages.index("ObjectHashAggregate") < packages.index("Join")  # packages meet no other table
+
+
 def test_packages_are_full_ordered_slices(spark, odd_tables):
     t = odd_tables
     size = 7
