@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampNTZType
+
+#: Types whose values an aggregate can replace in place.
+_FIXED = (NumericType, BooleanType, TimestampNTZType)
 
 
 def latest_per_key(df: DataFrame, key_cols: list[str], order: Column | str, value_cols: list[str]) -> DataFrame:
@@ -11,9 +15,12 @@ def latest_per_key(df: DataFrame, key_cols: list[str], order: Column | str, valu
 
     ``max_by`` is an aggregate with a map-side partial step (sort-based when
     the values hold strings), so a key held by many rows is reduced to one
-    row per task before the shuffle.
+    row per task before the shuffle. Where the order and all values are numbers,
+    each column has an aggregate of its own: these are hashed, so rows are not sorted.
     """
     order = F.col(order) if isinstance(order, str) else order
+    if all(isinstance(f.dataType, _FIXED) for f in df.select(order, *value_cols).schema):
+        return df.groupBy(*key_cols).agg(*[F.max_by(c, order).alias(c) for c in value_cols])
     winner = F.max_by(F.struct(*value_cols), order).alias("_winner")
     return df.groupBy(*key_cols).agg(winner).select(
         *key_cols, *[F.col("_winner")[c].alias(c) for c in value_cols]

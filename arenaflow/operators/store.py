@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.functions import json as J
-from arenaflow.operators.ordering import exclusive_running_sum
+from arenaflow.operators.broadcast import bounded_broadcast
+from arenaflow.operators.ordering import dense_rank_by_order, exclusive_running_sum
 from arenaflow.operators.records import explode_elements
+from arenaflow.session import materialize
+from arenaflow.sources.responses import MOST_SHARED_KEYS
 
 STORE_COLUMNS = ["uid", "job_id", "package", "load_date", "table_name", "package_number", "packages_total", "load_day"]
 
@@ -32,6 +35,16 @@ def package_order(store: DataFrame) -> Column:
     return F.struct("load_date", "job_id", "package_number", "uid")
 
 
+def with_package_rank(store: DataFrame) -> DataFrame:
+    """The store with ``package_rank``, the place of each package in load order, found by its uid.
+
+    Records then carry one number to be ordered by, where they would repeat all that orders their package.
+    """
+    order = store.select("uid", F.lit(0).alias("_all"), package_order(store).alias("_package_order"))
+    ranks = materialize(dense_rank_by_order(order, ["_all"], ["_package_order"], "package_rank").select("uid", "package_rank"))
+    return store.join(bounded_broadcast(ranks, MOST_SHARED_KEYS), "uid")
+
+
 def package_records(store: DataFrame, keep: list[str]) -> DataFrame:
     """Elements of packages that are JSON arrays: ``keep`` columns, ``position`` and VARIANT ``rec``."""
     return explode_elements(store, J.elements(F.col("package")), keep)
@@ -45,7 +58,10 @@ def unread_packages(store: DataFrame) -> DataFrame:
 
 
 def ordered_records(store: DataFrame) -> DataFrame:
-    """Records with ``_order``: a struct sorting them in load order."""
+    """Records with ``_order``, which sorts them in load order: a number if packages are ranked, else a struct."""
+    if "package_rank" in store.columns:
+        recs = package_records(store, ["package_rank", "table_name"])
+        return recs.withColumn("_order", F.shiftleft("package_rank", 31) + F.col("position")).drop("package_rank")
     with_order = store.withColumn("_package_order", package_order(store))
     recs = package_records(with_order, ["_package_order", "table_name"])
     return recs.withColumn("_order", F.struct(F.col("_package_order"), F.col("position"))).drop("_package_order")

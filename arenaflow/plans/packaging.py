@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from arenaflow.functions import json as J
 from arenaflow.functions.ids import uuid_from
 from arenaflow.operators import packaging as P
+from arenaflow.operators.broadcast import bounded_broadcast
 from arenaflow.operators.envelopes import data_records, parsed_lines
 from arenaflow.operators.jobs import job_ids
 from arenaflow.operators.records import explode_elements, rejected_responses
 from arenaflow.operators.retention import expire_packages as expire
 from arenaflow.operators.store import STORE_COLUMNS, stored_package_records as store_records, write_store
 from arenaflow.plans.common import job_context
-from arenaflow.session import write_table
-from arenaflow.sources.responses import batches, job_key
+from arenaflow.session import materialize, write_table
+from arenaflow.sources.responses import MOST_SHARED_KEYS, batches, job_key
 from arenaflow.specs import DEFAULT_PACKAGE_SIZE, RETENTION_DAYS
 
 PACKAGE_COLUMNS = ["job_uid", "table_name", "package_number", "job_id", "packages_total", "n_records", "package", "uid"]
@@ -63,9 +64,15 @@ def replace_changed(store: DataFrame, rows: DataFrame, totals: DataFrame, log: D
     its load date and does not return once purged. One with other content
     replaces its predecessor. ``totals`` (``job_uid, table_name, total``) gives
     the packages each rebuilt batch has now; stored ones beyond go.
+
+    Which packages go is found by uid and digest alone, so that their texts are filtered where they are read.
     """
-    fresh = rows.withColumn("digest", F.sha2("package", 256)).join(log, ["uid", "digest"], "left_anti").drop("digest")
-    kept = store.join(fresh.select("uid"), "uid", "left_anti")
+    built = materialize(package_log(rows))
+    same = materialize(built.join(log, ["uid", "digest"], "left_semi").distinct())
+    gone = materialize(store.select("uid").join(built.join(same, ["uid", "digest"], "left_anti"), "uid", "left_semi").distinct())
+    fresh = rows.withColumn("digest", F.sha2("package", 256)).join(
+        bounded_broadcast(same, MOST_SHARED_KEYS), ["uid", "digest"], "left_anti").drop("digest")
+    kept = store.join(bounded_broadcast(gone, MOST_SHARED_KEYS), "uid", "left_anti")
     if "job_uid" in store.columns:
         total = F.col("total")
         kept = kept.join(totals, ["job_uid", "table_name"], "left").filter(total.isNull() | (F.col("package_number") < total))

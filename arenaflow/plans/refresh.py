@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.operators.keys import merge_partial_columns
 from arenaflow.operators.mapping import failing_sources, validate_field_mappings_from
-from arenaflow.operators.store import STORE_COLUMNS, unread_packages
+from arenaflow.operators.store import STORE_COLUMNS, unread_packages, with_package_rank
 from arenaflow.plans.common import JobContext, job_context
 from arenaflow.plans.loads import load_heroes_dict_from, load_source
 from arenaflow.plans.packaging import update_store
@@ -45,11 +45,12 @@ def load_in_priority_order(ctx: JobContext, store: DataFrame, specs: dict[str, S
     written: dict[str, DataFrame] = {}
     hero_feeds = [s for s in order if s in specs and specs[s].table == "heroes_dict"]
     heroes_stage = None
+    ranked = with_package_rank(store)
     for source in order:
         if source not in specs:
             continue
         spec = specs[source]
-        rows = load_source(store, source, spec=spec)
+        rows = load_source(ranked, source, spec=spec)
         if spec.table == "heroes_dict":
             owned = [c for c in spec.columns if c != "hero_id"]
             base = heroes_stage if heroes_stage is not None else ctx.spark.createDataFrame(
@@ -134,7 +135,7 @@ def written_initial_warehouse(ctx: JobContext) -> dict[str, DataFrame]:
     Reports that use a table several times (with different columns) then read
     it instead of parsing its packages again for every use.
     """
-    tables = initial_warehouse(ctx.tables.stored_packages)
+    tables = initial_warehouse(with_package_rank(ctx.tables.stored_packages))
     return {name: write_table(df, ctx.path(f"initial_warehouse/{name}")) for name, df in tables.items()}
 
 
