@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions import json as J
 from arenaflow.functions.time import epoch_to_ntz
-from arenaflow.operators.records import record_count_text
+from arenaflow.operators.records import body_shape, record_count_text
 from arenaflow.operators.store import package_records, unread_packages
 from arenaflow.streaming.sources import read_stream
 
@@ -22,6 +22,13 @@ def test_only_whole_json_texts_are_read(spark):
         assert row.none == (row.t not in ("[1,2]", '{"a":1}', " [ ] ")), row
 
 
+def test_texts_with_records_are_checked_once(spark):
+    """The check scans the whole text, which may be long; only texts without records are read again."""
+    checks = lambda column: str(column).count("json_object_keys")
+    assert checks(record_count_text(F.col("t"))) == 1
+    assert checks(body_shape(F.col("ok"), F.col("t"))) == 2
+
+
 def test_epoch_seconds_at_the_limits(spark):
     ends = [-(2**63), 2**63 - 1, 0, None]
     times = spark.createDataFrame([(x,) for x in ends], "s bigint").select(epoch_to_ntz(F.col("s")).cast("string").alias("t"))
