@@ -11,9 +11,11 @@ Markup has to come first. An article that a host shows on two pages repeats as
 much as its menu does, and on a host with one page nothing repeats.
 
 A host with very many pages is dealt into sections by a hash of the url, each
-with its own suffix array. Runs that stand in several sections are found by a
-shuffle of their hashes, so a page is judged by all pages of its host however
-many there are.
+with its own suffix array. Runs that stand in several sections are found by their
+hashes, so a page is judged by all pages of its host however many there are.
+Few runs do, and hashes hardly compress. So the sections first compare one short
+mark for several neighbouring runs, and then the hashes of those runs only whose
+mark another section has as well.
 """
 
 from __future__ import annotations
@@ -24,17 +26,23 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.llm.shared_files import new_shared_dir
-from arenaflow.llm.words import hashed_words, run_starts, runs, slices
+from arenaflow.llm.words import hashed_words, mix, run_starts, runs, slices
 from arenaflow.session import write_table
 
 #: Words that must repeat in a row on another page, a power of two.
 LONG_RUN = 8
 #: Characters of html whose words one suffix array orders.
 SECTION_CHARS = 4 << 20
+#: Words of the shorter runs of which each long run has the least hash as its mark.
+MARK_RUN = 4
+#: Bits of a mark for a host with one section. With these, about one in a hundred agrees with another by chance.
+MARK_BITS = 24
+#: Sections whose hashes would fill one group if each gave all of its own.
+SECTIONS_A_GROUP = 16
 
 # What the blocks of a page are, by its markup. Parts inside a line of text that do not belong to it are left unread.
 ARTICLE, OPEN, CHROME, UNREAD = "a", "o", "c", "u"
@@ -140,23 +148,80 @@ def page_blocks(html: str) -> tuple[str, str]:
     return "\n".join(text for text, _ in parser.blocks), "".join(kind for _, kind in parser.blocks)
 
 
+def _unzip(data: bytes) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(data), "zstd").read()
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Ascending numbers of 64 bits in little space: the steps between them, all first bytes, then all second ones, and so on."""
+    steps = np.diff(numbers, prepend=np.uint64(0)).astype("<u8")
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(_unzip(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u8").ravel(), dtype=np.uint64)
+
+
+def _unpack_all(table: pa.Table) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(unpack, table["numbers"].to_pylist())])
+
+
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["page_id", "url", "site", "section", "sections"]
     for part in slices(batches, "html"):
         made = [page_blocks(html or "") for html in part.column("html").to_pylist()]
-        blocks, kinds = (pa.array(side, pa.string()) for side in zip(*made))
-        keep = [part.column(c) for c in ("page_id", "url", "site", "section")]
-        yield pa.record_batch([*keep, blocks, kinds], names=["page_id", "url", "site", "section", "blocks", "kinds"])
+        blocks = pa.array([pa.compress(text.encode(), codec="zstd", asbytes=True) for text, _ in made], pa.binary())
+        kinds = pa.array([kinds for _, kinds in made], pa.string())
+        yield pa.record_batch([*(part.column(c) for c in names), blocks, kinds], names=[*names, "blocks", "kinds"])
 
 
-def _long_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every run of ``LONG_RUN`` words of the pages, once for the pages of a section that are read together."""
-    for part in slices(batches, "html"):
-        words, rows = hashed_words(pa.array([page_blocks(html or "")[0] for html in part.column("html").to_pylist()], pa.string()))
-        starts, owners = run_starts(rows, LONG_RUN)
-        if len(starts):
-            found = pa.table({"site": part.column("site").take(pa.array(owners)), "section": part.column("section").take(pa.array(owners)),
-                              "run": runs(words, LONG_RUN)[starts].view(np.int64)})
-            yield from found.group_by(["site", "section", "run"]).aggregate([]).to_batches()
+def _blocks_of(table: pa.Table) -> pa.Array:
+    return pa.array([_unzip(data).decode() for data in table["blocks"].to_pylist()], pa.string())
+
+
+def _runs_and_marks(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every long run in a section's pages, and its mark. Equal runs have equal marks."""
+    words, rows = hashed_words(_blocks_of(table))
+    starts, _ = run_starts(rows, LONG_RUN)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    short, count = runs(words, MARK_RUN), len(words) - LONG_RUN + 1
+    least = np.minimum.reduce([short[i:i + count] for i in range(LONG_RUN - MARK_RUN + 1)])
+    unread = np.uint64(max(64 - MARK_BITS - table["sections"][0].as_py().bit_length(), 0))
+    return runs(words, LONG_RUN)[starts], mix(least, np.uint64(0))[starts] >> unread << unread
+
+
+def _to_compare(table: pa.Table, hashes: np.ndarray) -> pa.Table:
+    """A section's hashes, dealt by their size into groups that meet those of the host's other sections."""
+    hashes = np.unique(hashes)
+    groups = table["sections"][0].as_py() // SECTIONS_A_GROUP + 1
+    cuts = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), np.arange(groups + 1, dtype=np.uint64))
+    filled = np.flatnonzero(np.diff(cuts))
+    site, section = (np.full(len(filled), table[c][0].as_py()) for c in ("site", "section"))
+    return pa.table({"site": site, "part": filled, "section": section,
+                     "numbers": pa.array([pack(hashes[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary())})
+
+
+def _section_marks(table: pa.Table) -> pa.Table:
+    return _to_compare(table, _runs_and_marks(table)[1])
+
+
+def _marked_runs(table: pa.Table, marks: pa.Table) -> pa.Table:
+    """The runs of a section whose marks other sections have too."""
+    if not marks.num_rows:
+        return _to_compare(table, np.zeros(0, np.uint64))
+    hashes, own = _runs_and_marks(table)
+    return _to_compare(table, hashes[np.isin(own, _unpack_all(marks))])
+
+
+def _in_several(table: pa.Table) -> pa.Table:
+    """Of each section's hashes, those that another section has too."""
+    hashes = [unpack(data) for data in table["numbers"].to_pylist()]
+    _, which, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    several = np.split(counts[which] > 1, np.cumsum([len(own) for own in hashes])[:-1])
+    return pa.table({"site": table["site"], "section": table["section"],
+                     "numbers": pa.array([pack(own[kept]) for own, kept in zip(hashes, several)], pa.binary())})
 
 
 def repeated_words(texts: pa.Array, run: int = LONG_RUN, elsewhere: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -193,8 +258,8 @@ def repeated_words(texts: pa.Array, run: int = LONG_RUN, elsewhere: np.ndarray |
 
 def _keep_main(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
     """Text of each page of a section of a host, given the runs that other sections hold too."""
-    blocks = table["blocks"].combine_chunks()
-    repeated, rows = repeated_words(blocks, elsewhere=elsewhere["run"].to_numpy().view(np.uint64))
+    blocks = _blocks_of(table)
+    repeated, rows = repeated_words(blocks, elsewhere=_unpack_all(elsewhere))
     texts = []
     for page, kinds, at, end in zip(blocks.to_pylist(), table["kinds"].to_pylist(), rows[:-1].tolist(), rows[1:].tolist()):
         lines = page.split("\n") if kinds else []
@@ -210,6 +275,11 @@ def _keep_main(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
                      "n_words": pa.array(np.diff(rows)), "n_repeated": pa.array(np.diff(shared))})
 
 
+def _keep_main_of_host(table: pa.Table) -> pa.Table:
+    """Text of each page of a host that is one section."""
+    return _keep_main(table, pa.table({"numbers": pa.array([], pa.binary())}))
+
+
 def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
 
@@ -226,16 +296,23 @@ def extract_main_text(pages: DataFrame, section_chars: int = SECTION_CHARS) -> D
     # Written first, so that its size is known and the pages need no shuffle to meet it while it is small.
     large = write_table(large, new_shared_dir(pages.sparkSession, "large-hosts"))
     section = F.expr("coalesce(pmod(xxhash64(url, page_id), sections), 0)").alias("section")
-    dealt = named.join(large, "host", "left").select("page_id", "url", "html", F.xxhash64("host").alias("site"), section, "sections")
-    found = dealt.filter("sections > 1").select("site", "section", "html").mapInArrow(_long_runs, "site bigint, section bigint, run bigint")
-    holders = Window.partitionBy("site", "run")
-    several = F.min("section").over(holders) < F.max("section").over(holders)
-    elsewhere = found.withColumn("several", several).filter("several").select("site", "section", "run")
+    dealt = named.join(large, "host", "left").select(
+        "page_id", "url", "html", F.xxhash64("host").alias("site"), section, F.coalesce("sections", F.lit(1)).alias("sections"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    read = dealt.select("page_id", "url", "html", "site", "section").mapInArrow(
-        _read_pages, f"page_id {kind}, url string, site bigint, section bigint, blocks string, kinds string")
-    return read.groupBy("site", "section").cogroup(elsewhere.groupBy("site", "section")).applyInArrow(
-        _keep_main, f"page_id {kind}, url string, text string, n_words bigint, n_repeated bigint")
+    parsed = f"page_id {kind}, url string, site bigint, section bigint, sections bigint, blocks binary, kinds string"
+    kept = f"page_id {kind}, url string, text string, n_words bigint, n_repeated bigint"
+    whole = dealt.filter("sections = 1").mapInArrow(_read_pages, parsed).groupBy("site").applyInArrow(_keep_main_of_host, kept)
+    # Grouped the same way each time, so Spark moves the pages' text once for all three steps.
+    sections = dealt.filter("sections > 1").mapInArrow(_read_pages, parsed).groupBy("site", "section")
+
+    def in_several(found: DataFrame) -> GroupedData:
+        several = found.groupBy("site", "part").applyInArrow(_in_several, "site bigint, section bigint, numbers binary")
+        return several.groupBy("site", "section")
+
+    to_compare = "site bigint, part bigint, section bigint, numbers binary"
+    marks = in_several(sections.applyInArrow(_section_marks, to_compare))
+    elsewhere = in_several(sections.cogroup(marks).applyInArrow(_marked_runs, to_compare))
+    return whole.union(sections.cogroup(elsewhere).applyInArrow(_keep_main, kept))
 
 
 def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from arenaflow.llm.main_text import extract_main_text, page_blocks, repeated_words
+from arenaflow.llm.main_text import extract_main_text, pack, page_blocks, repeated_words, unpack
 
 MENU = "<div><a href=/a>Home of all the news</a><a href=/b>Sports and the weather of today</a><p>All rights are kept by us, as ever.</div>"
 
@@ -76,3 +77,29 @@ def test_the_size_of_sections_changes_no_result(spark):
     pages = spark.createDataFrame([*rows, (None, None, "<p>alone")], "page_id bigint, url string, html string")
     whole, dealt = (sorted(map(str, extract_main_text(pages, chars).collect())) for chars in (4 << 20, 400))
     assert whole == dealt and len(whole) == 41
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [2**64 - 1], [0, 1, 2**40, 2**63, 2**64 - 1]])
+def test_packed_numbers_come_back(numbers):
+    assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
+
+
+def _bytes_moved(plan) -> int:
+    """What the exchanges of a plan that has run wrote."""
+    name = plan.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return _bytes_moved(plan.executedPlan())
+    if name.startswith("Reused"):
+        return 0
+    if "QueryStage" in name:
+        return _bytes_moved(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+    return own + sum(_bytes_moved(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_comparing_the_pages_of_a_large_host_moves_less_than_the_pages(spark):
+    rng = random.Random(3)
+    rows = [(i, f"https://a.example/{i}", f"{MENU}<p>{' '.join(f'w{rng.randrange(10**6)}' for _ in range(500))}") for i in range(200)]
+    texts = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"), 100_000)
+    assert len(texts.collect()) == 200
+    assert 0 < _bytes_moved(texts._jdf.queryExecution().executedPlan()) < sum(len(html) for _, _, html in rows)
